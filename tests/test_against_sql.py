@@ -14,7 +14,7 @@ ORDERED = {"supplier_product_rollup", "quarterly_product_sales", "store_product_
 
 
 def job(name):
-    return getattr(jobs, name, None) or getattr(jobs, f"{name}_job")
+    return getattr(jobs, f"{name}_job", None) or getattr(jobs, name)
 
 
 # "odd" is the small copy of the tables with NULLs, repeated rows and repeated keys.
