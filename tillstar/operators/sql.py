@@ -253,3 +253,162 @@ LOAD_SQL: dict[str, str] = {
     "pending_by_product": PENDING_BY_PRODUCT_SQL,
     "check_domains": CHECK_DOMAINS_SQL,
 }
+
+
+# --- merges into the existing warehouse ---------------------------------------------------
+
+_NEW_CUSTOMERS = """
+newc AS (
+  SELECT customer_id, customer_name, gender FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY order_date DESC NULLS LAST,
+             received_at DESC NULLS LAST, customer_name DESC NULLS LAST, gender DESC NULLS LAST) AS rn
+    FROM clean WHERE customer_id IS NOT NULL)
+  WHERE rn = 1)"""
+
+MERGE_CUSTOMER_DIMENSION_SQL = f"""WITH {_CLEAN}, {_NEW_CUSTOMERS.strip()}
+SELECT * FROM customer_dimension
+WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM newc)
+UNION ALL SELECT * FROM newc"""
+
+MERGE_PRODUCT_DIMENSION_SQL = f"""WITH {_CLEAN_MASTER}, {_CHOSEN.strip()},
+incoming AS (
+  SELECT product_id, product_name, price AS product_price FROM chosen
+  WHERE price_valid OR product_id NOT IN (SELECT product_id FROM product_dimension WHERE product_id IS NOT NULL))
+SELECT * FROM product_dimension
+WHERE product_id IS NULL OR product_id NOT IN (SELECT product_id FROM incoming)
+UNION ALL SELECT * FROM incoming"""
+
+MERGE_STORE_DIMENSION_SQL = f"""
+SELECT * FROM store_dimension
+UNION ALL
+SELECT * FROM ({DIM_STORE_SQL})
+WHERE store_id NOT IN (SELECT store_id FROM store_dimension WHERE store_id IS NOT NULL)"""
+
+MERGE_SUPPLIER_DIMENSION_SQL = f"""
+SELECT * FROM supplier_dimension
+UNION ALL
+SELECT * FROM ({DIM_SUPPLIER_SQL})
+WHERE supplier_id NOT IN (SELECT supplier_id FROM supplier_dimension WHERE supplier_id IS NOT NULL)"""
+
+MERGE_ORDER_DIMENSION_SQL = f"""WITH {_ALL}
+SELECT * FROM order_dimension
+UNION ALL
+SELECT DISTINCT order_id FROM fact
+WHERE order_id NOT IN (SELECT order_id FROM order_dimension WHERE order_id IS NOT NULL)"""
+
+_CALENDAR_ROW = """CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_id, CAST(d AS DATE) AS order_date,
+       CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,
+       upper(dayname(d)) AS day_of_week, CAST(day(d) AS INTEGER) AS day_of_month,
+       CAST(dayofyear(d) AS INTEGER) AS day_of_year"""
+
+_EXTENDED_DATES = f"""
+dates_ext AS (
+  SELECT * FROM date_dimension
+  UNION ALL
+  SELECT * FROM (
+    SELECT {_CALENDAR_ROW}
+    FROM (SELECT unnest(generate_series(
+            (SELECT COALESCE((SELECT min(order_date) FROM date_dimension), (SELECT min(order_date) FROM fact))),
+            (SELECT max(order_date) FROM fact), INTERVAL 1 DAY)) AS d))
+  WHERE date_id NOT IN (SELECT date_id FROM date_dimension WHERE date_id IS NOT NULL))"""
+
+EXTEND_DATE_DIMENSION_SQL = f"WITH {_ALL}, {_EXTENDED_DATES.strip()} SELECT * FROM dates_ext"
+
+_MERGED_FACT = """
+offs AS (SELECT order_id, max(transaction_id - order_id * 10000) AS m FROM sales_fact GROUP BY order_id),
+merged AS (
+  SELECT * FROM sales_fact
+  UNION ALL
+  SELECT f.transaction_id + COALESCE(o.m, 0), f.date_id, f.order_id, f.customer_id, f.product_id,
+         f.store_id, f.supplier_id, f.sale
+  FROM fact f LEFT JOIN offs o USING (order_id))"""
+
+WAREHOUSE_INCREMENTAL_MERGE_SQL = f"WITH {_ALL}, {_MERGED_FACT.strip()} SELECT * FROM merged"
+
+REFRESHED_SUPPLIER_PERFORMANCE_SQL = f"""WITH {_ALL}, {_EXTENDED_DATES.strip()}, {_MERGED_FACT.strip()},
+suppliers AS ({MERGE_SUPPLIER_DIMENSION_SQL})
+SELECT s.supplier_id, s.supplier_name, CAST(year(d.order_date) AS INTEGER) AS sales_year,
+       CAST(month(d.order_date) AS INTEGER) AS sales_month, CAST(sum(f.sale) AS DECIMAL(20,2)) AS monthly_sales
+FROM merged f JOIN dates_ext d ON f.date_id = d.date_id JOIN suppliers s ON f.supplier_id = s.supplier_id
+GROUP BY ALL"""
+
+REFRESHED_TOP_CUSTOMERS_SQL = f"""WITH {_ALL}, {_EXTENDED_DATES.strip()}, {_MERGED_FACT.strip()},
+{_NEW_CUSTOMERS.strip()},
+customers AS (
+  SELECT * FROM customer_dimension WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM newc)
+  UNION ALL SELECT * FROM newc)
+SELECT c.customer_id, c.customer_name, count(DISTINCT f.product_id) AS unique_products_purchased,
+       CAST(sum(f.sale) AS DECIMAL(20,2)) AS total_sales
+FROM merged f JOIN customers c ON f.customer_id = c.customer_id JOIN dates_ext d ON f.date_id = d.date_id
+WHERE year(d.order_date) = 2019
+GROUP BY c.customer_id, c.customer_name
+ORDER BY total_sales DESC NULLS LAST, unique_products_purchased DESC, c.customer_id, c.customer_name NULLS FIRST
+LIMIT 5"""
+
+# --- stream results (final state once the whole feed is read) ---------------------------------
+
+SCAN_TRANSACTIONS_SQL = "SELECT * FROM transaction_feed"
+
+SCAN_MASTER_DATA_SQL = "SELECT * FROM product_master"
+
+STREAM_SUPPLIER_PERFORMANCE_SQL = f"""WITH {_ALL}
+SELECT f.supplier_id, s.supplier_name, CAST(year(f.order_date) AS INTEGER) AS sales_year,
+       CAST(month(f.order_date) AS INTEGER) AS sales_month, CAST(sum(f.sale) AS DECIMAL(20,2)) AS monthly_sales
+FROM fact f JOIN ({DIM_SUPPLIER_SQL}) s ON f.supplier_id = s.supplier_id
+WHERE f.order_date IS NOT NULL
+GROUP BY ALL"""
+
+STREAM_STORE_ANALYSIS_SQL = f"""WITH {_ALL}
+SELECT f.store_id, f.product_id, CAST(sum(f.sale) AS DECIMAL(20,2)) AS store_total
+FROM fact f JOIN ({DIM_STORE_SQL}) s ON f.store_id = s.store_id JOIN chosen p ON f.product_id = p.product_id
+GROUP BY ALL"""
+
+STREAM_RETRY_UNMATCHED_SQL = f"""WITH {_CLEAN}, {_CLEAN_MASTER},
+firsts AS (SELECT product_id, min(loaded_at) AS first_loaded FROM product_master GROUP BY product_id),
+lines AS (
+  SELECT c.*, greatest(c.received_at, f.first_loaded) AS t, row_number() OVER () AS line_id
+  FROM clean c LEFT JOIN firsts f ON c.product_id = f.product_id),
+picked AS (
+  SELECT * FROM (
+    SELECT l.line_id, m.product_name, m.price, m.price_valid, m.supplier_id, m.supplier_name, m.store_id,
+           m.store_name, row_number() OVER (PARTITION BY l.line_id ORDER BY m.price_valid DESC,
+             m.supplier_id ASC NULLS LAST, m.store_id ASC NULLS LAST, m.price ASC NULLS LAST,
+             m.product_name ASC NULLS LAST, m.supplier_name ASC NULLS LAST, m.store_name ASC NULLS LAST) AS rn
+    FROM lines l JOIN cm m ON l.product_id = m.product_id AND m.loaded_at <= l.t)
+  WHERE rn = 1)
+SELECT l.order_id, l.order_date, l.date_id, l.product_id, l.customer_id, l.customer_name, l.gender, l.quantity,
+       l.received_at, l.date_valid, p.product_name, p.price, p.price_valid, p.supplier_id, p.supplier_name,
+       p.store_id, p.store_name,
+       TRY_CAST(CAST(l.quantity AS DECIMAL(10,0)) * p.price AS DECIMAL(10,2)) AS sale,
+       CASE WHEN p.line_id IS NOT NULL THEN l.t END AS matched_at
+FROM lines l LEFT JOIN picked p ON l.line_id = p.line_id"""
+
+LOAD_SQL.update(
+    {
+        "scan_transactions": SCAN_TRANSACTIONS_SQL,
+        "scan_master_data": SCAN_MASTER_DATA_SQL,
+        "merge_customer_dimension": MERGE_CUSTOMER_DIMENSION_SQL,
+        "merge_product_dimension": MERGE_PRODUCT_DIMENSION_SQL,
+        "merge_store_dimension": MERGE_STORE_DIMENSION_SQL,
+        "merge_supplier_dimension": MERGE_SUPPLIER_DIMENSION_SQL,
+        "merge_order_dimension": MERGE_ORDER_DIMENSION_SQL,
+        "extend_date_dimension": EXTEND_DATE_DIMENSION_SQL,
+        "warehouse_incremental_merge": WAREHOUSE_INCREMENTAL_MERGE_SQL,
+        "refreshed_supplier_performance": REFRESHED_SUPPLIER_PERFORMANCE_SQL,
+        "refreshed_top_customers": REFRESHED_TOP_CUSTOMERS_SQL,
+        "warehouse_batch_load": FACT_SALES_SQL,
+        "warehouse_round_trip": FACT_SALES_SQL,
+    }
+)
+
+# Stream and JDBC queries end in the same rows as these batch statements.
+STREAM_SQL: dict[str, str] = {
+    "stream_ingest": SCAN_TRANSACTIONS_SQL,
+    "stream_enrich": ENRICH_TRANSACTIONS_SQL,
+    "stream_quarantine": TRANSACTION_QUARANTINE_SQL,
+    "stream_supplier_performance": STREAM_SUPPLIER_PERFORMANCE_SQL,
+    "stream_store_analysis": STREAM_STORE_ANALYSIS_SQL,
+    "stream_retry_unmatched": STREAM_RETRY_UNMATCHED_SQL,
+    "jdbc_import_sources": SCAN_TRANSACTIONS_SQL,
+    "jdbc_export_warehouse": FACT_SALES_SQL,
+}

@@ -1,13 +1,16 @@
 """OLAP reports over the star warehouse.
 
-Every report aggregates the fact *before* joining dimensions (eager
-aggregation): the fact is reduced by its foreign keys with a partial,
-map-side aggregate, and only the reduced rows meet the dimensions. Joining a
-dimension that holds a key twice repeats the aggregated row, which repeats
-its sum exactly as repeating each fact row would, so results equal the
-row-level star join. Year-bounded reports also put a ``date_id`` range on the
-fact scan, which Parquet pushes down (row groups, or date partitions of a
-fact written by this library).
+Fixed-size dimensions (the calendar, stores, suppliers) are joined to fact
+rows map-side, as broadcasts the optimizer picks by their size, before one
+aggregation. Dimensions that grow with the data (products, customers) meet
+the fact only after it has been reduced by its foreign keys with a partial,
+map-side aggregate (eager aggregation), so even a catalogue or customer base
+too large to broadcast is joined on reduced rows, never on the raw fact with
+its hot keys. Joining a dimension that holds a key twice repeats the
+(aggregated) row, which repeats its sum exactly as repeating each fact row
+would, so results equal the row-level star join. Year-bounded reports also
+put a ``date_id`` range on the fact scan, which Parquet pushes down (row
+groups, or date partitions of a fact written by this library).
 """
 
 from __future__ import annotations
@@ -67,7 +70,7 @@ def _fact_sums(fact: DataFrame, keys: list[str]) -> DataFrame:
 # --- Q1, Q9: supplier sales -------------------------------------------------
 
 def _supplier_months(wh: Warehouse, with_quarter: bool) -> DataFrame:
-    f = _fact_sums(wh.fact, ["date_id", "supplier_id"])
+    f = wh.fact.select("date_id", "supplier_id", F.col("sale").alias("s"))
     j = f.join(_date_parts(wh.date), "date_id").join(wh.supplier, "supplier_id")
     keys = ["supplier_id", "supplier_name", "sales_year"]
     keys += ["sales_quarter", "sales_month"] if with_quarter else ["sales_month"]
@@ -276,8 +279,8 @@ def _customer_totals(wh: Warehouse, fact: DataFrame, dates: DataFrame, by_year:
     by force; the walk-in account is reduced map-side like any other.
     """
     year = ["sales_year"] if by_year else []
-    f = fact.groupBy("date_id", "customer_id", "product_id").agg(F.sum("sale").alias("s"))
-    pairs = f.join(dates, "date_id").groupBy(*year, "customer_id", "product_id").agg(F.sum("s").alias("s"))
+    f = fact.select("date_id", "customer_id", "product_id", "sale")
+    pairs = f.join(dates, "date_id").groupBy(*year, "customer_id", "product_id").agg(F.sum("sale").alias("s"))
     per_customer = pairs.groupBy(*year, "customer_id").agg(
         F.count("product_id").alias("unique_products_purchased"), F.sum("s").alias("s")
     )
