@@ -101,19 +101,22 @@ def sale_violations(fact_with_exact: DataFrame) -> DataFrame:
 
 def check_date_dimension(dates: DataFrame) -> DataFrame:
     """Calendar rows whose attributes disagree with their date, and missing days."""
-    derived = dates.select("*", *[c.alias(f"_x_{n}") for c, n in zip(calendar_columns(F.col("order_date")), _CAL)])
+    expected = dates.select(
+        "*", *[c.alias(f"_expected_{name}") for c, name in zip(calendar_columns(F.col("order_date")), _CALENDAR)]
+    )
     agree = reduce(
         lambda a, b: a & b,
-        [F.col(n).eqNullSafe(F.col(f"_x_{n}")) for n in _CAL if n != "order_date"],
+        [F.col(name).eqNullSafe(F.col(f"_expected_{name}")) for name in _CALENDAR if name != "order_date"],
     )
-    bad = derived.where(~agree).select("date_id", F.lit("attributes").alias("problem")).distinct()
+    wrong = expected.where(~agree).select("date_id", F.lit("attributes").alias("problem")).distinct()
     present = dates.select("order_date").where(F.col("order_date").isNotNull()).distinct()
     missing = (
         calendar_for_dates(dates)
         .join(present, "order_date", "left_anti")
         .select("date_id", F.lit("missing_day").alias("problem"))
     )
-    return bad.unionByName(missing)
+    return wrong.unionByName(missing)
 
 
-_CAL = ["date_id", "order_date", "year", "month", "day", "day_of_week", "day_of_month", "day_of_year"]
+# The calendar columns, in the order calendar_columns() derives them.
+_CALENDAR = ["date_id", "order_date", "year", "month", "day", "day_of_week", "day_of_month", "day_of_year"]

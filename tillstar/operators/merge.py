@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.dimensions import calendar_between, product_dimension
-from tillstar.operators.fact import LINES_PER_ORDER, sales_fact
-from tillstar.operators.joins import bounded_broadcast
+from tillstar.operators.fact import LINES_PER_ORDER
 
 
 def merge_customers(existing: DataFrame, new_customers: DataFrame) -> DataFrame:
@@ -55,15 +54,15 @@ def extend_dates(existing: DataFrame, new_fact_dates: DataFrame) -> DataFrame:
     return insert_new_keys(existing, calendar_between(bounds), "date_id")
 
 
-def line_offsets(existing_fact: DataFrame, new_orders: DataFrame) -> DataFrame:
-    """Per order of the new load, the largest line number already used."""
-    touched = existing_fact.join(bounded_broadcast(new_orders), "order_id", "left_semi")
-    return touched.groupBy("order_id").agg(
+def order_offsets(touched: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per order of a new load, the largest line number already used (0 if none).
+
+    ``touched`` holds the existing fact rows of those orders. Every order gets
+    an entry, so a recorded set of offsets also identifies the load.
+    """
+    used = touched.groupBy("order_id").agg(
         F.max(F.col("transaction_id") - F.col("order_id") * LINES_PER_ORDER).alias("line_offset")
     )
-
-
-def new_fact_rows(existing_fact: DataFrame, enriched: DataFrame) -> DataFrame:
-    """Fact rows of a new load, numbered after the order's existing lines."""
-    orders = enriched.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-    return sales_fact(enriched, line_offsets(existing_fact, orders))
+    return orders.join(used, "order_id", "left").select(
+        "order_id", F.coalesce(F.col("line_offset"), F.lit(0)).cast("long").alias("line_offset")
+    )

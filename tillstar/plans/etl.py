@@ -26,13 +26,14 @@ from tillstar.operators.dimensions import (
     supplier_dimension,
 )
 from tillstar.operators.enrich import ENRICHED_COLUMNS, choose_master
-from tillstar.operators.fact import FACT_COLUMNS, LINES_PER_ORDER, number_lines, sales_fact
+from tillstar.operators.fact import FACT_COLUMNS, number_lines, sales_fact
 from tillstar.operators.merge import (
     extend_dates,
     insert_new_keys,
     merge_customers,
     merge_orders,
     merge_products,
+    order_offsets,
 )
 from tillstar.operators.joins import bounded_broadcast
 from tillstar.operators.quality import QUARANTINE_COLUMNS, classify_lines
@@ -41,7 +42,6 @@ from tillstar.sources.files import (
     Warehouse,
     cluster_by_date,
     conform,
-    read_table,
     read_warehouse,
     table_path,
     write_table,
@@ -155,14 +155,7 @@ def merge_warehouse(existing: Warehouse, load: Load, offsets: DataFrame | None =
     orders = enriched.select("order_id").where(F.col("order_id").isNotNull()).distinct()
     touched = existing.fact.join(bounded_broadcast(orders), "order_id", "left_semi")
     if offsets is None:
-        used = touched.groupBy("order_id").agg(
-            F.max(F.col("transaction_id") - F.col("order_id") * LINES_PER_ORDER).alias("line_offset")
-        )
-        # Every order of the load gets an entry (0 when new), so the ledger
-        # records the load even when none of its orders existed before.
-        offsets = orders.join(used, "order_id", "left").select(
-            "order_id", F.coalesce(F.col("line_offset"), F.lit(0)).cast("long").alias("line_offset")
-        )
+        offsets = order_offsets(touched, orders)
     numbered = number_lines(enriched, offsets).select(*FACT_COLUMNS)
     new_fact = numbered.join(touched.select("transaction_id"), "transaction_id", "left_anti")
     wh = Warehouse(
@@ -269,5 +262,4 @@ __all__ = [
     "merge_warehouse",
     "prepare_load",
     "round_trip",
-    "read_table",
 ]
