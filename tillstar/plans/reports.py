@@ -341,16 +341,18 @@ def star_join(wh: Warehouse) -> DataFrame:
     )
 
 
-def approx_distinct_customers_monthly(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per supplier and month (HyperLogLog++).
+def approx_distinct_customers_monthly(wh: Warehouse, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct customers per supplier and month (HyperLogLog sketches).
 
-    ``rsd`` is the sketch's relative standard deviation; 0.01 keeps estimates
-    well inside a 5 % relative error.
+    The DataSketches HLL sketch keeps exact coupons while a group is small and
+    switches to 2^``lg_config_k`` registers as it grows (about 0.8 % relative
+    standard error at 14), so small and large groups both stay well within a
+    5 % error. Sketches merge across partitions, so groups are reduced map-side.
     """
     j = wh.fact.join(_date_parts(wh.date), "date_id").join(wh.supplier.select("supplier_id"), "supplier_id")
     return j.groupBy("supplier_id", "sales_year", "sales_month").agg(
         F.count(F.lit(1)).alias("fact_rows"),
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).cast("double").alias("approx_customers"),
     )
 
 
