@@ -22,22 +22,30 @@ FEED_TABLE = "transaction_feed"
 MASTER_TABLE = "product_master"
 
 
-def _read(spark: SparkSession, schema, path: str, fmt: str) -> DataFrame:
+def _read(spark: SparkSession, schema, path: str, fmt: str, options: dict[str, str]) -> DataFrame:
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        # Header row; a field that does not fit its type becomes NULL, the row stays.
-        return reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
-    return reader.format(fmt).load(path)
+        # Header row, text kept as sent; a field that does not fit its type
+        # becomes NULL and the row stays. Pass nullValue when the files mark
+        # NULL explicitly (CSV cannot tell an empty text from NULL otherwise).
+        csv = {
+            "header": "true",
+            "mode": "PERMISSIVE",
+            "ignoreLeadingWhiteSpace": "false",
+            "ignoreTrailingWhiteSpace": "false",
+        }
+        return reader.options(**{**csv, **options}).csv(path)
+    return reader.options(**options).format(fmt).load(path)
 
 
-def read_transactions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_transactions(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
     """The raw transaction feed in its eight declared columns."""
-    return _read(spark, TRANSACTION_SCHEMA, path, fmt).select(*TRANSACTION_SCHEMA.names)
+    return _read(spark, TRANSACTION_SCHEMA, path, fmt, options).select(*TRANSACTION_SCHEMA.names)
 
 
-def read_master(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_master(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
     """The raw product master data in its eight declared columns."""
-    return _read(spark, MASTER_SCHEMA, path, fmt).select(*MASTER_SCHEMA.names)
+    return _read(spark, MASTER_SCHEMA, path, fmt, options).select(*MASTER_SCHEMA.names)
 
 
 def table_path(root: str, name: str) -> str:
