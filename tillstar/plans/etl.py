@@ -44,7 +44,9 @@ from tillstar.sources.files import (
     conform,
     read_warehouse,
     table_path,
+    write_concurrently,
     write_table,
+    write_warehouse,
 )
 
 QUARANTINE_TABLE = "transaction_quarantine"
@@ -113,16 +115,16 @@ def batch_load(
     (partitioned by date_id), then the quarantine of excluded and flagged
     lines. Every table is replaced, so a rerun writes the same tables."""
     load = prepare_load(tx, master, formats, staging=f"{run_folder(spark, 'batch-staging')}/lines")
-    write_warehouse_tables(batch_warehouse(load), out_root)
-    load.quarantine.write.mode("overwrite").parquet(table_path(out_root, QUARANTINE_TABLE))
+    wh = batch_warehouse(load)
+    dims = wh.tables()
+    fact = dims.pop("sales_fact")
+    writes = [lambda n=name, d=df: write_table(d, out_root, n) for name, df in dims.items()]
+    writes.append(lambda: load.quarantine.write.mode("overwrite").parquet(table_path(out_root, QUARANTINE_TABLE)))
+    write_concurrently(writes)
+    write_table(fact, out_root, "sales_fact")
     return read_warehouse(spark, out_root)
 
 
-def write_warehouse_tables(wh: Warehouse, out_root: str) -> None:
-    for name, df in wh.tables().items():
-        write_table(df, out_root, name)
-
-
 # --- incremental merge ---------------------------------------------------------------
 
 def feed_fingerprint(tx: DataFrame) -> str:
@@ -249,7 +251,7 @@ def round_trip(spark: SparkSession, tx: DataFrame, master: DataFrame, out_root:
     """
     load = prepare_load(tx, master, staging=f"{run_folder(spark, 'round-trip-staging')}/lines")
     built = batch_warehouse(load)
-    write_warehouse_tables(built, out_root)
+    write_warehouse(built, out_root)
     return built, read_warehouse(spark, out_root)
 
 

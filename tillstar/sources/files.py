@@ -7,6 +7,8 @@ file or a folder of part files). The fact is stored partitioned by
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,15 +128,32 @@ def write_table(df: DataFrame, root: str, name: str) -> None:
 
 
 def cluster_by_date(fact: DataFrame) -> DataFrame:
-    """Range-partition fact rows by (date_id, transaction_id) before a date-partitioned write.
+    """Rebalance fact rows by date_id before a date-partitioned write.
 
-    Each task then writes a contiguous run of days (few files per day), and a
-    very busy day is split over several tasks by its transaction ids.
+    Adaptive execution sizes the write tasks: small days are coalesced into
+    one task (few files per day) and a very busy day is split over several
+    tasks, without a separate sampling pass.
     """
-    return fact.repartitionByRange("date_id", "transaction_id")
+    return fact.hint("rebalance", "date_id")
+
+
+def write_concurrently(writes: list[Callable[[], None]]) -> None:
+    """Run independent writes as concurrent Spark jobs and wait for all of them.
+
+    Small tables leave most cores idle when written one after another; the
+    scheduler interleaves their tasks instead. The first failure is raised.
+    """
+    if not writes:
+        return
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for future in [pool.submit(w) for w in writes]:
+            future.result()
 
 
 def write_warehouse(wh: Warehouse, root: str) -> None:
-    """Write all seven tables, dimensions before the fact, each replaced whole."""
-    for name, df in wh.tables().items():
-        write_table(df, root, name)
+    """Write all seven tables, the dimensions (concurrently) before the fact,
+    each replaced whole."""
+    tables = wh.tables()
+    fact = tables.pop("sales_fact")
+    write_concurrently([lambda n=name, d=df: write_table(d, root, n) for name, df in tables.items()])
+    write_table(fact, root, "sales_fact")
