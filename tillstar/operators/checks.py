@@ -38,8 +38,9 @@ def check_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Non-NULL fact foreign keys without a row in their dimension.
 
-    The six key columns are stacked and counted in one scan of the fact; the
-    counted (column, value) pairs are then anti-joined with the dimension keys.
+    The six key columns are stacked and counted in one scan of the fact (with a
+    map-side partial count); only the counted (column, value) pairs are then
+    matched against the dimension keys.
     """
     fact = tables["sales_fact"]
     stacked = fact.select(
@@ -62,8 +63,11 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
             tables[dim].select(F.lit(col).alias("fk_column"), F.col(PRIMARY_KEYS[dim]).cast("long").alias("key_value"))
             for col, dim in FOREIGN_KEYS.items()
         ]
-    ).distinct()
-    return counts.join(known, ["fk_column", "key_value"], "left_anti")
+    ).distinct().withColumn("_known", F.lit(True))
+    # An outer join keeps the counting below it: an anti join would be pushed
+    # under the aggregate and probe every stacked fact row.
+    found = counts.join(known, ["fk_column", "key_value"], "left")
+    return found.where(F.col("_known").isNull()).drop("_known")
 
 
 def text_violations(tables: dict[str, DataFrame], distinct: bool = False) -> DataFrame:

@@ -37,7 +37,7 @@ from tillstar.operators.fact import FACT_COLUMNS, sales_fact
 from tillstar.operators.joins import bounded_broadcast
 from tillstar.operators.quality import QUARANTINE_COLUMNS, classify_lines
 from tillstar.session import checkpoint_root
-from tillstar.sources.files import Warehouse, conform
+from tillstar.sources.files import Warehouse, conform, write_concurrently
 from tillstar.streaming.feed import run_to_end
 
 
@@ -85,46 +85,53 @@ class WarehouseStreamLoader:
         lines = spark.read.parquet(stage)
         clean = lines.select(*CLEAN_TRANSACTION_COLUMNS)
         enriched = lines.where(F.col("_matched")).select(*ENRICHED_COLUMNS)
+        fact_lines = enriched.where(F.col("order_id").isNotNull())
 
-        # Dimensions first.
+        # Dimensions first (independent, so written concurrently).
         customers = (
             clean.where(F.col("customer_id").isNotNull())
             .groupBy("customer_id")
             .agg(F.max(latest_line_key()).alias("_l"))
             .select("customer_id", "_l.*")
         )
-        customers.write.mode("overwrite").parquet(_part(root, "customer_candidates", batch_id))
-        clean.select("order_id").where(F.col("order_id").isNotNull()).distinct().write.mode("overwrite").parquet(
-            _part(root, "order_candidates", batch_id)
+        orders = clean.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+        days = fact_lines.agg(F.min("order_date").alias("first_day"), F.max("order_date").alias("last_day"))
+        write_concurrently(
+            [
+                lambda: customers.write.mode("overwrite").parquet(_part(root, "customer_candidates", batch_id)),
+                lambda: orders.write.mode("overwrite").parquet(_part(root, "order_candidates", batch_id)),
+                lambda: days.write.mode("overwrite").parquet(_part(root, "fact_dates", batch_id)),
+            ]
         )
-        fact_lines = enriched.where(F.col("order_id").isNotNull())
-        fact_lines.agg(F.min("order_date").alias("first_day"), F.max("order_date").alias("last_day")).write.mode(
-            "overwrite"
-        ).parquet(_part(root, "fact_dates", batch_id))
 
         # Facts, numbered after the order's lines of earlier batches.
         earlier = _before(spark, root, "order_lines", batch_id, "order_id long, lines long")
-        orders = fact_lines.select("order_id").distinct()
+        batch_orders = fact_lines.select("order_id").distinct()
         offsets = (
-            earlier.join(bounded_broadcast(orders), "order_id", "left_semi")
+            earlier.join(bounded_broadcast(batch_orders), "order_id", "left_semi")
             .groupBy("order_id")
             .agg(F.sum("lines").alias("line_offset"))
         )
-        fact = sales_fact(enriched, offsets)
-        fact_stage = _part(root, "_fact", batch_id)
-        conform(fact, "sales_fact").write.mode("overwrite").parquet(fact_stage)
-        fact = spark.read.parquet(fact_stage)
-        fact.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines")).write.mode("overwrite").parquet(
-            _part(root, "order_lines", batch_id)
-        )
-        fact.write.mode("overwrite").parquet(_part(root, "sales_fact", batch_id))
-
-        # Side tables: lines waiting for master data, and the quarantine.
-        lines.where(~F.col("_matched")).select(*CLEAN_TRANSACTION_COLUMNS).write.mode("overwrite").parquet(
-            _part(root, "pending", batch_id)
-        )
-        lines.where(F.size("issues") > 0).select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
-            _part(root, "quarantine", batch_id)
+        fact_path = _part(root, "sales_fact", batch_id)
+        conform(sales_fact(enriched, offsets), "sales_fact").write.mode("overwrite").parquet(fact_path)
+        fact = spark.read.parquet(fact_path)
+
+        # Line counts for later batches, lines waiting for master data, the quarantine.
+        write_concurrently(
+            [
+                lambda: fact.groupBy("order_id")
+                .agg(F.count(F.lit(1)).alias("lines"))
+                .write.mode("overwrite")
+                .parquet(_part(root, "order_lines", batch_id)),
+                lambda: lines.where(~F.col("_matched"))
+                .select(*CLEAN_TRANSACTION_COLUMNS)
+                .write.mode("overwrite")
+                .parquet(_part(root, "pending", batch_id)),
+                lambda: lines.where(F.size("issues") > 0)
+                .select(*QUARANTINE_COLUMNS)
+                .write.mode("overwrite")
+                .parquet(_part(root, "quarantine", batch_id)),
+            ]
         )
 
 
