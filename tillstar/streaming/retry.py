@@ -28,6 +28,11 @@ from tillstar.streaming.feed import run_to_end
 
 RETRY_COLUMNS = CLEAN_TRANSACTION_COLUMNS + MASTER_ATTRIBUTES + ["sale", "matched_at"]
 
+_PENDING_SCHEMA = (
+    "order_id long, order_date date, date_id int, product_id long, customer_id long, customer_name string, "
+    "gender string, quantity int, received_at timestamp, date_valid boolean"
+)
+
 
 def choice_versions(master: DataFrame) -> DataFrame:
     """Per product and load time, the chosen row among rows loaded so far.
@@ -77,18 +82,27 @@ def resolve(candidates: DataFrame, versions: DataFrame) -> tuple[DataFrame, Data
     return matched, pending
 
 
-def _latest_pending(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+def _last_batch(spark: SparkSession, root: str, before: int) -> int | None:
+    """The last batch before ``before`` that completed (wrote its progress row)."""
     try:
-        snapshots = spark.read.parquet(f"{root}/pending")
+        progress = spark.read.parquet(f"{root}/progress")
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
-    earlier = snapshots.where(F.col("batch_id") < batch_id)
-    last = earlier.agg(F.max("batch_id")).first()[0]
+    return progress.where(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
+
+
+def _latest_pending(spark: SparkSession, root: str, before: int) -> DataFrame | None:
+    """The pending snapshot of the last completed batch before ``before``.
+
+    Completion is read from the progress table, not from the snapshots, since
+    a snapshot with no rows is as valid as any other.
+    """
+    last = _last_batch(spark, root, before)
     if last is None:
         return None
-    return earlier.where(F.col("batch_id") == last).drop("batch_id")
+    return spark.read.parquet(f"{root}/pending/batch_id={last}", schema=_PENDING_SCHEMA)
 
 
 class RetryLoader:
@@ -108,6 +122,10 @@ class RetryLoader:
         matched, pending = resolve(candidates, versions)
         matched.write.mode("overwrite").parquet(f"{self.root}/matched/batch_id={batch_id}")
         pending.write.mode("overwrite").parquet(f"{self.root}/pending/batch_id={batch_id}")
+        # Written last: marks the batch's snapshot as complete.
+        self.spark.range(1).select(F.lit(batch_id).alias("batch")).write.mode("overwrite").parquet(
+            f"{self.root}/progress/batch_id={batch_id}"
+        )
 
 
 def retry_stream(
@@ -123,10 +141,13 @@ def retry_stream(
 
 def read_retry_result(spark: SparkSession, root: str) -> DataFrame:
     """All matched lines plus the latest pending snapshot with NULL master columns."""
-    matched = spark.read.parquet(f"{root}/matched").select(*RETRY_COLUMNS)
-    pending = _latest_pending(spark, root, 1 << 62)
-    if pending is None:
-        return matched
+    last = _last_batch(spark, root, 1 << 62)
+    matched = spark.read.parquet(f"{root}/matched")
+    if last is None:
+        return matched.where(F.lit(False)).select(*RETRY_COLUMNS)
+    # Only completed batches: a batch cut short is replayed and rewritten.
+    matched = matched.where(F.col("batch_id") <= last).select(*RETRY_COLUMNS)
+    pending = _latest_pending(spark, root, last + 1)
     schema = dict(matched.dtypes)
     filler = [F.lit(None).cast(schema[c]).alias(c) for c in MASTER_ATTRIBUTES + ["sale", "matched_at"]]
     return matched.unionByName(pending.select(*CLEAN_TRANSACTION_COLUMNS, *filler))
