@@ -133,6 +133,10 @@ class WarehouseStreamLoader:
                 .parquet(_part(root, "quarantine", batch_id)),
             ]
         )
+        # Written last: readers only see batches that finished.
+        spark.range(1).select(F.lit(batch_id).alias("batch")).write.mode("overwrite").parquet(
+            _part(root, "progress", batch_id)
+        )
 
 
 def load_stream(
@@ -147,18 +151,24 @@ def load_stream(
 
 
 def read_stream_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    """The star tables as loaded so far, with per-batch candidates reduced."""
-    candidates = spark.read.parquet(f"{root}/customer_candidates").drop("batch_id")
+    """The star tables as loaded by completed batches, with per-batch candidates reduced."""
+    last = spark.read.parquet(f"{root}/progress").agg(F.max("batch_id")).first()[0]
+
+    def done(table: str) -> DataFrame:
+        rows = spark.read.parquet(f"{root}/{table}")
+        return rows.where(F.col("batch_id") <= F.lit(-1 if last is None else last)).drop("batch_id")
+
+    candidates = done("customer_candidates")
     customers = (
         candidates.groupBy("customer_id")
         .agg(F.max(latest_line_key()).alias("_l"))
         .select("customer_id", F.col("_l.customer_name").alias("customer_name"), F.col("_l.gender").alias("gender"))
     )
-    orders = spark.read.parquet(f"{root}/order_candidates").select("order_id").distinct()
-    bounds = spark.read.parquet(f"{root}/fact_dates").agg(
+    orders = done("order_candidates").select("order_id").distinct()
+    bounds = done("fact_dates").agg(
         F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")
     )
-    fact = spark.read.parquet(f"{root}/sales_fact").select(*FACT_COLUMNS)
+    fact = done("sales_fact").select(*FACT_COLUMNS)
     return Warehouse(
         date=calendar_between(bounds),
         order=orders,
