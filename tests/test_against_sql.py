@@ -14,7 +14,7 @@ ORDERED = {"supplier_product_rollup", "quarterly_product_sales", "store_product_
 
 
 def job(name):
-    return getattr(jobs, f"{name}_job", None) or getattr(jobs, name)
+    return getattr(jobs, name)
 
 
 # "odd" is the small copy of the tables with NULLs, repeated rows and repeated keys.
@@ -26,5 +26,5 @@ def test_matches_reference_sql(spark, data_dir, scale, name):
     want = duck(folder).execute(REFERENCE[name]).fetchall()
     assert rows(got) == rows(want)
     if name in ORDERED:
-        # Sorted reports come out in the reference's order of their first sort key.
+        # Sorted reports come out in the SQL's order of their first sort key.
         assert [r[0] for r in rows(got, ordered=True)] == [r[0] for r in rows(want, ordered=True)]

@@ -10,8 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.operators import checks, dimensions, enrich, quality
-from tillstar.operators.cleanse import clean_master_prices, clean_transactions
+from tillstar.operators import checks, cleanse, dimensions, enrich, quality
 from tillstar.operators.fact import number_lines, sales_fact
 from tillstar.plans import etl, reports
 from tillstar.session import run_folder
@@ -20,8 +19,8 @@ from tillstar.sources.files import read_inputs, read_master, read_transactions,
 
 def _clean(spark: SparkSession, root: str):
     tx, master = read_inputs(spark, root)
-    clean_tx = clean_transactions(tx)
-    chosen = enrich.choose_master(clean_master_prices(master))
+    clean_tx = cleanse.clean_transactions(tx)
+    chosen = enrich.choose_master(cleanse.clean_master_prices(master))
     return tx, master, clean_tx, chosen
 
 
@@ -40,12 +39,12 @@ def scan_master_data(spark: SparkSession, root: str) -> DataFrame:
     return read_master(spark, table_path(root, "product_master"))
 
 
-def clean_transactions_job(spark: SparkSession, root: str) -> DataFrame:
-    return clean_transactions(scan_transactions(spark, root))
+def clean_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return cleanse.clean_transactions(scan_transactions(spark, root))
 
 
-def clean_master_prices_job(spark: SparkSession, root: str) -> DataFrame:
-    return clean_master_prices(scan_master_data(spark, root))
+def clean_master_prices(spark: SparkSession, root: str) -> DataFrame:
+    return cleanse.clean_master_prices(scan_master_data(spark, root))
 
 
 def master_lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -83,7 +82,7 @@ def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def master_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    return quality.master_conflicts(clean_master_prices(scan_master_data(spark, root)))
+    return quality.master_conflicts(clean_master_prices(spark, root))
 
 
 def pending_by_product(spark: SparkSession, root: str) -> DataFrame:
@@ -95,7 +94,7 @@ def repeated_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_attribute_changes(spark: SparkSession, root: str) -> DataFrame:
-    return quality.customer_attribute_changes(clean_transactions_job(spark, root))
+    return quality.customer_attribute_changes(clean_transactions(spark, root))
 
 
 def dimension_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -115,12 +114,11 @@ def dim_order(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
-    return dimensions.customer_dimension(clean_transactions_job(spark, root))
+    return dimensions.customer_dimension(clean_transactions(spark, root))
 
 
 def dim_product(spark: SparkSession, root: str) -> DataFrame:
-    master = clean_master_prices(scan_master_data(spark, root))
-    return dimensions.product_dimension(enrich.choose_master(master))
+    return dimensions.product_dimension(enrich.choose_master(clean_master_prices(spark, root)))
 
 
 def dim_store(spark: SparkSession, root: str) -> DataFrame:
