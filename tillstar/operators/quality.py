@@ -155,3 +155,24 @@ def pending_by_product(unmatched_lines: DataFrame) -> DataFrame:
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
     )
+
+
+def late_arrivals_by_year(enriched: DataFrame, lag_days: int = 7) -> DataFrame:
+    """Fact lines that reached the feed more than ``lag_days`` after their order date.
+
+    One row per order year: late_lines, their exact late_sales and the
+    largest lag in days. These lines change totals of periods that may have
+    been reported already, so the report sizes the corrections. Lines with
+    an invalid date or without an order number are not fact rows and do not
+    count.
+    """
+    rows = enriched.where(F.col("order_id").isNotNull() & F.col("order_date").isNotNull())
+    # Days between the order date and the UTC day of arrival, whatever the session time zone.
+    arrival_day = F.floor(F.unix_micros(F.col("received_at")) / F.lit(86_400_000_000))
+    lag = arrival_day - F.unix_date(F.col("order_date"))
+    late = rows.withColumn("_lag", lag).where(F.col("_lag") > lag_days)
+    return late.groupBy(F.year("order_date").alias("sales_year")).agg(
+        F.count(F.lit(1)).alias("late_lines"),
+        F.sum("sale").cast("decimal(20,2)").alias("late_sales"),
+        F.max("_lag").cast("int").alias("max_lag_days"),
+    )

@@ -228,8 +228,18 @@ UNION ALL SELECT 'supplier_dimension', 'supplier_name', supplier_id, supplier_na
 UNION ALL SELECT 'sales_fact', 'sale', transaction_id, CAST(exact_sale AS VARCHAR), NULL
   FROM fact WHERE abs(exact_sale) > 99999999.99"""
 
+LATE_ARRIVALS_BY_YEAR_SQL = f"""WITH {_ALL}
+SELECT CAST(year(order_date) AS INTEGER) AS sales_year, count(*) AS late_lines,
+       CAST(sum(sale) AS DECIMAL(20,2)) AS late_sales,
+       CAST(max(CAST(timezone('UTC', received_at) AS DATE) - order_date) AS INTEGER) AS max_lag_days
+FROM enriched
+WHERE order_id IS NOT NULL AND order_date IS NOT NULL
+  AND CAST(timezone('UTC', received_at) AS DATE) - order_date > 7
+GROUP BY 1"""
+
 # Query name -> reference SQL over the raw inputs.
 LOAD_SQL: dict[str, str] = {
+    "late_arrivals_by_year": LATE_ARRIVALS_BY_YEAR_SQL,
     "clean_transactions": CLEAN_TRANSACTIONS_SQL,
     "clean_master_prices": CLEAN_MASTER_PRICES_SQL,
     "master_lookup": MASTER_LOOKUP_SQL,

@@ -97,6 +97,10 @@ def customer_attribute_changes(spark: SparkSession, root: str) -> DataFrame:
     return quality.customer_attribute_changes(clean_transactions(spark, root))
 
 
+def late_arrivals_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_arrivals_by_year(_enriched(spark, root), 7)
+
+
 def dimension_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return quality.dimension_name_conflicts(scan_master_data(spark, root))
 
