@@ -24,10 +24,16 @@ def top_k_per_group(
     group sees at most ``buckets * k`` candidates. ``order`` must be total
     (end with unique columns) for the result to be fixed.
     """
-    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    n = buckets or _default_buckets(df)
     salted = df.withColumn("_bucket", F.pmod(F.xxhash64(*salt_cols), F.lit(n)))
     local = Window.partitionBy(*group_cols, "_bucket").orderBy(*order)
     candidates = salted.withColumn("_local", F.row_number().over(local)).where(F.col("_local") <= k)
     final = Window.partitionBy(*group_cols).orderBy(*order)
     ranked = candidates.withColumn(rank_col, F.row_number().over(final)).where(F.col(rank_col) <= k)
     return ranked.drop("_bucket", "_local")
+
+
+def _default_buckets(df: DataFrame) -> int:
+    """One salt bucket per shuffle partition (200 when the setting is not a number)."""
+    value = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    return int(value) if str(value).isdigit() else 200
