@@ -35,13 +35,16 @@ def build_session(master: str | None = None, app_name: str = "tillstar", **conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    A cluster names a folder every executor can reach. Only where the setting is
-    unset (a local session) a private folder is made and registered.
+    A cluster names a folder every executor can reach; a cluster session
+    without the setting is an error. Only a local session without it gets a
+    private folder, made and registered here.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="tillstar-checkpoints-")
         spark.conf.set(CHECKPOINT_CONF, root)
         spark.sparkContext.setCheckpointDir(root)
