@@ -150,16 +150,23 @@ def merge_warehouse(existing: Warehouse, load: Load, offsets: DataFrame | None =
     """Merge one load into an existing warehouse (lazy).
 
     New fact rows are numbered after the largest line already stored for
-    their order (or after ``offsets`` recorded by an earlier run of the same
-    load); rows whose transaction_id is already stored are not added again.
+    their order. When ``offsets`` recorded by an earlier run of the same load
+    are given, they are used instead, and rows of that run already stored are
+    not added again.
     """
     enriched = load.enriched
     orders = enriched.select("order_id").where(F.col("order_id").isNotNull()).distinct()
     touched = existing.fact.join(bounded_broadcast(orders), "order_id", "left_semi")
-    if offsets is None:
+    rerun = offsets is not None
+    if not rerun:
         offsets = order_offsets(touched, orders)
     numbered = number_lines(enriched, offsets).select(*FACT_COLUMNS)
-    new_fact = numbered.join(touched.select("transaction_id"), "transaction_id", "left_anti")
+    # A rerun of a recorded load finds some or all of its rows stored already.
+    new_fact = (
+        numbered.join(touched.select("transaction_id", "order_id"), ["transaction_id", "order_id"], "left_anti")
+        if rerun
+        else numbered
+    )
     wh = Warehouse(
         date=extend_dates(existing.date, load.fact_dates()),
         order=merge_orders(existing.order, numbered),
