@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FACT_COLUMNS = [
@@ -37,14 +37,21 @@ def number_lines(enriched: DataFrame, offsets: DataFrame | None = None) -> DataF
         rows = rows.join(offsets, "order_id", "left").withColumn(
             "_n", F.col("_n") + F.coalesce(F.col("line_offset"), F.lit(0)).cast("long")
         )
-    tid = F.col("order_id") * LINES_PER_ORDER + F.col("_n")
-    return rows.withColumn(
-        "transaction_id",
+    return rows.withColumn("transaction_id", transaction_id(F.col("order_id"), F.col("_n"))).drop(
+        "_n", "line_offset"
+    )
+
+
+def transaction_id(order_id: Column, line: Column) -> Column:
+    """order_id * 10000 + line; fails the job if a line number reaches 10000."""
+    return (
         F.when(
-            F.col("_n") >= LINES_PER_ORDER,
+            line >= LINES_PER_ORDER,
             F.raise_error(F.lit("an order has 10000 or more fact lines; transaction_id would overflow")),
-        ).otherwise(tid).cast("long"),
-    ).drop("_n", "line_offset")
+        )
+        .otherwise(order_id * LINES_PER_ORDER + line)
+        .cast("long")
+    )
 
 
 def sales_fact(enriched: DataFrame, offsets: DataFrame | None = None) -> DataFrame:

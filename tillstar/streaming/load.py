@@ -1,18 +1,20 @@
 """Near-real-time warehouse load: each chunk of the feed into the star tables.
 
-Every micro-batch writes its rows under ``batch_id=N`` folders with overwrite,
-reading only what batches before N wrote, so a replayed batch rewrites exactly
-the same files and a restart from the checkpoint neither loses nor doubles
-rows. Within a batch, new dimension rows are written before fact rows.
+Lines are cleaned and classified against master data as they stream, and
+numbered within their order by a stateful operator (``numbering``). Every
+micro-batch then writes its rows under ``batch_id=N`` folders with overwrite,
+so a replayed batch rewrites the same files and a restart from the
+checkpoint neither loses nor doubles rows. Within a batch, new dimension rows
+are written before fact rows.
 
 Per batch, the loader keeps:
 
 * ``customer_candidates``: the latest line of each customer in the batch; the
   customer dimension is the latest over all batches, reduced on read.
-* ``order_lines``: fact lines per order; an order's later lines are numbered
-  after those of earlier batches.
-* ``fact_dates``: the first and last valid fact date; the calendar spans all.
+* ``order_candidates`` and ``fact_dates`` (first and last valid fact date);
+  the order dimension and the calendar are reduced over all batches on read.
 * ``sales_fact``, ``pending`` (lines without master data) and ``quarantine``.
+* ``progress``: one row, written last; readers see completed batches only.
 
 Product, store and supplier dimensions come from master data and are written
 once when the job starts.
@@ -32,30 +34,19 @@ from tillstar.operators.dimensions import (
     store_dimension,
     supplier_dimension,
 )
-from tillstar.operators.enrich import ENRICHED_COLUMNS, choose_master
-from tillstar.operators.fact import FACT_COLUMNS, sales_fact
-from tillstar.operators.joins import bounded_broadcast
+from tillstar.operators.enrich import choose_master
+from tillstar.operators.fact import FACT_COLUMNS, transaction_id
 from tillstar.operators.quality import QUARANTINE_COLUMNS, classify_lines
 from tillstar.session import checkpoint_root
 from tillstar.sources.files import Warehouse, conform, write_concurrently
 from tillstar.streaming.feed import run_to_end
+from tillstar.streaming.numbering import LINE_COLUMN, number_streamed_lines
 
 
 def _part(root: str, table: str, batch_id: int) -> str:
     return f"{root}/{table}/batch_id={batch_id}"
 
 
-def _before(spark: SparkSession, root: str, table: str, batch_id: int, schema: str) -> DataFrame:
-    """Rows that batches before ``batch_id`` wrote to ``table`` (none yet: empty)."""
-    try:
-        rows = spark.read.parquet(f"{root}/{table}")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-    return rows.where(F.col("batch_id") < batch_id).drop("batch_id")
-
-
 class WarehouseStreamLoader:
     """The ``foreachBatch`` body of the stream load; one instance per job."""
 
@@ -76,16 +67,19 @@ class WarehouseStreamLoader:
         for name, df in dims.items():
             conform(df, name).write.mode("overwrite").parquet(f"{self.root}/{name}")
 
+    def classify(self, stream: DataFrame) -> DataFrame:
+        """The stream's lines, classified and numbered within their orders."""
+        return number_streamed_lines(classify_lines(clean_transactions(stream), self.chosen))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         root = self.root
-        lines = classify_lines(clean_transactions(batch), self.chosen)
+        # Staged first: the batch plan holds the stateful numbering and must run once.
         stage = _part(root, "_lines", batch_id)
-        lines.write.mode("overwrite").parquet(stage)
+        batch.write.mode("overwrite").parquet(stage)
         lines = spark.read.parquet(stage)
         clean = lines.select(*CLEAN_TRANSACTION_COLUMNS)
-        enriched = lines.where(F.col("_matched")).select(*ENRICHED_COLUMNS)
-        fact_lines = enriched.where(F.col("order_id").isNotNull())
+        fact_lines = lines.where(F.col(LINE_COLUMN).isNotNull())
 
         # Dimensions first (independent, so written concurrently).
         customers = (
@@ -104,25 +98,13 @@ class WarehouseStreamLoader:
             ]
         )
 
-        # Facts, numbered after the order's lines of earlier batches.
-        earlier = _before(spark, root, "order_lines", batch_id, "order_id long, lines long")
-        batch_orders = fact_lines.select("order_id").distinct()
-        offsets = (
-            earlier.join(bounded_broadcast(batch_orders), "order_id", "left_semi")
-            .groupBy("order_id")
-            .agg(F.sum("lines").alias("line_offset"))
-        )
-        fact_path = _part(root, "sales_fact", batch_id)
-        conform(sales_fact(enriched, offsets), "sales_fact").write.mode("overwrite").parquet(fact_path)
-        fact = spark.read.parquet(fact_path)
+        # Then the facts.
+        fact = fact_lines.withColumn("transaction_id", transaction_id(F.col("order_id"), F.col(LINE_COLUMN)))
+        conform(fact, "sales_fact").write.mode("overwrite").parquet(_part(root, "sales_fact", batch_id))
 
-        # Line counts for later batches, lines waiting for master data, the quarantine.
+        # Lines waiting for master data, and the quarantine.
         write_concurrently(
             [
-                lambda: fact.groupBy("order_id")
-                .agg(F.count(F.lit(1)).alias("lines"))
-                .write.mode("overwrite")
-                .parquet(_part(root, "order_lines", batch_id)),
                 lambda: lines.where(~F.col("_matched"))
                 .select(*CLEAN_TRANSACTION_COLUMNS)
                 .write.mode("overwrite")
@@ -145,7 +127,7 @@ def load_stream(
     """Start the stream load into ``root``; progress is kept in ``checkpoint``."""
     loader = WarehouseStreamLoader(spark, master, root)
     loader.write_master_dimensions()
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(loader)
+    writer = loader.classify(stream).writeStream.option("checkpointLocation", checkpoint).foreachBatch(loader)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

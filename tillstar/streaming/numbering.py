@@ -1,0 +1,53 @@
+"""Line numbers of streamed orders, kept in the stream's state store.
+
+An order's lines may arrive in different chunks. Each order's count of fact
+lines so far lives in Structured Streaming's checkpointed state, keyed by
+order_id, so a chunk's lines are numbered after the order's earlier lines
+without reading any earlier output. A replayed chunk starts again from the
+state as it was before that chunk, so it gets the same numbers.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from tillstar.operators.fact import LINE_ORDER
+
+LINE_COLUMN = "line"
+
+
+def _number_order(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    pdf = pd.concat(list(frames), ignore_index=True)
+    is_fact = pdf["_matched"].astype(bool) & pdf["order_id"].notna()
+    lines = pd.Series(pd.NA, index=pdf.index, dtype="Int64")
+    count = int(is_fact.sum())
+    if count and key[0] is not None:
+        before = state.get[0] if state.exists else 0
+        # A content hash orders the chunk's lines the same way on every replay.
+        order = pd.util.hash_pandas_object(pdf.loc[is_fact, LINE_ORDER], index=False)
+        ranked = order.sort_values(kind="mergesort").index
+        lines.loc[ranked] = range(before + 1, before + count + 1)
+        state.update((before + count,))
+    pdf[LINE_COLUMN] = lines
+    yield pdf
+
+
+def number_streamed_lines(lines: DataFrame) -> DataFrame:
+    """Add ``line``: the fact line number within its order over the whole stream.
+
+    ``lines`` are classified lines (with ``_matched``); lines that do not
+    become fact rows get NULL.
+    """
+    schema = T.StructType(lines.schema.fields + [T.StructField(LINE_COLUMN, T.LongType())])
+    return lines.groupBy("order_id").applyInPandasWithState(
+        _number_order,
+        outputStructType=schema,
+        stateStructType=T.StructType([T.StructField("lines", T.LongType())]),
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
