@@ -39,7 +39,7 @@ from tillstar.operators.fact import FACT_COLUMNS, transaction_id
 from tillstar.operators.quality import QUARANTINE_COLUMNS, classify_lines
 from tillstar.session import checkpoint_root
 from tillstar.sources.files import Warehouse, conform, write_concurrently
-from tillstar.streaming.feed import run_to_end
+from tillstar.streaming.feed import run_to_end, state_partitions
 from tillstar.streaming.numbering import LINE_COLUMN, number_streamed_lines
 
 
@@ -98,13 +98,13 @@ class WarehouseStreamLoader:
             ]
         )
 
-        # Then the facts.
+        # Then the facts, with the lines waiting for master data and the quarantine.
         fact = fact_lines.withColumn("transaction_id", transaction_id(F.col("order_id"), F.col(LINE_COLUMN)))
-        conform(fact, "sales_fact").write.mode("overwrite").parquet(_part(root, "sales_fact", batch_id))
-
-        # Lines waiting for master data, and the quarantine.
         write_concurrently(
             [
+                lambda: conform(fact, "sales_fact").write.mode("overwrite").parquet(
+                    _part(root, "sales_fact", batch_id)
+                ),
                 lambda: lines.where(~F.col("_matched"))
                 .select(*CLEAN_TRANSACTION_COLUMNS)
                 .write.mode("overwrite")
@@ -122,14 +122,22 @@ class WarehouseStreamLoader:
 
 
 def load_stream(
-    spark: SparkSession, stream: DataFrame, master: DataFrame, root: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    stream: DataFrame,
+    master: DataFrame,
+    root: str,
+    checkpoint: str,
+    available_now: bool = True,
+    partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start the stream load into ``root``; progress is kept in ``checkpoint``."""
+    """Start the stream load into ``root``; progress and line-number state are
+    kept in ``checkpoint``. ``partitions`` sizes the state on first start."""
     loader = WarehouseStreamLoader(spark, master, root)
     loader.write_master_dimensions()
     writer = loader.classify(stream).writeStream.option("checkpointLocation", checkpoint).foreachBatch(loader)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    with state_partitions(spark, partitions):
+        return writer.start()
 
 
 def read_stream_warehouse(spark: SparkSession, root: str) -> Warehouse:
@@ -162,6 +170,13 @@ def read_stream_warehouse(spark: SparkSession, root: str) -> Warehouse:
     )
 
 
-def load_to_end(spark: SparkSession, stream: DataFrame, master: DataFrame, root: str, checkpoint: str) -> Warehouse:
-    run_to_end(load_stream(spark, stream, master, root, checkpoint))
+def load_to_end(
+    spark: SparkSession,
+    stream: DataFrame,
+    master: DataFrame,
+    root: str,
+    checkpoint: str,
+    partitions: int | None = None,
+) -> Warehouse:
+    run_to_end(load_stream(spark, stream, master, root, checkpoint, partitions=partitions))
     return read_stream_warehouse(spark, root)

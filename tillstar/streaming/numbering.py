@@ -21,31 +21,39 @@ from tillstar.operators.fact import LINE_ORDER
 LINE_COLUMN = "line"
 
 
-def _number_order(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(frames), ignore_index=True)
-    is_fact = pdf["_matched"].astype(bool) & pdf["order_id"].notna()
-    lines = pd.Series(pd.NA, index=pdf.index, dtype="Int64")
-    count = int(is_fact.sum())
-    if count and key[0] is not None:
-        before = state.get[0] if state.exists else 0
-        # A content hash orders the chunk's lines the same way on every replay.
-        order = pd.util.hash_pandas_object(pdf.loc[is_fact, LINE_ORDER], index=False)
-        ranked = order.sort_values(kind="mergesort").index
-        lines.loc[ranked] = range(before + 1, before + count + 1)
-        state.update((before + count,))
-    pdf[LINE_COLUMN] = lines
-    yield pdf
-
-
 def number_streamed_lines(lines: DataFrame) -> DataFrame:
     """Add ``line``: the fact line number within its order over the whole stream.
 
     ``lines`` are classified lines (with ``_matched``); lines that do not
     become fact rows get NULL.
     """
+    line_order = list(LINE_ORDER)
+    line_column = LINE_COLUMN
+
+    # Defined here so that it travels to the Python workers by value and needs
+    # nothing but pandas there.
+    def number_order(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        parts = list(frames)
+        pdf = parts[0].reset_index(drop=True) if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        is_fact = pdf["_matched"].astype(bool) & pdf["order_id"].notna()
+        numbers = pd.Series(pd.NA, index=pdf.index, dtype="Int64")
+        count = int(is_fact.sum())
+        if count and key[0] is not None:
+            before = state.get[0] if state.exists else 0
+            if count == 1:
+                numbers[is_fact] = before + 1
+            else:
+                # A content hash orders the chunk's lines the same way on every replay.
+                order = pd.util.hash_pandas_object(pdf.loc[is_fact, line_order], index=False)
+                ranked = order.sort_values(kind="mergesort").index
+                numbers.loc[ranked] = range(before + 1, before + count + 1)
+            state.update((before + count,))
+        pdf[line_column] = numbers
+        yield pdf
+
     schema = T.StructType(lines.schema.fields + [T.StructField(LINE_COLUMN, T.LongType())])
     return lines.groupBy("order_id").applyInPandasWithState(
-        _number_order,
+        number_order,
         outputStructType=schema,
         stateStructType=T.StructType([T.StructField("lines", T.LongType())]),
         outputMode="append",
