@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.operators.cleanse import CLEAN_TRANSACTION_COLUMNS, clean_master_prices, clean_transactions
 from tillstar.operators.enrich import MASTER_ATTRIBUTES, choice_key, exact_sale, fitted_sale
-from tillstar.operators.joins import bounded_broadcast
+from tillstar.operators.joins import bounded_broadcast, fits_broadcast
 from tillstar.streaming.feed import run_to_end
 
 RETRY_COLUMNS = CLEAN_TRANSACTION_COLUMNS + MASTER_ATTRIBUTES + ["sale", "matched_at"]
@@ -57,15 +57,25 @@ def choice_versions(master: DataFrame) -> DataFrame:
     )
 
 
-def resolve(candidates: DataFrame, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split cleaned lines into (matched with matched_at, still pending)."""
+def resolve(candidates: DataFrame, versions: DataFrame, small: bool | None = None) -> tuple[DataFrame, DataFrame]:
+    """Split cleaned lines into (matched with matched_at, still pending).
+
+    ``small`` says whether the versions are known to fit a broadcast (for
+    instance because master data itself does); when None it is counted.
+    """
+
+    def side(df: DataFrame) -> DataFrame:
+        if small is None:
+            return bounded_broadcast(df)
+        return F.broadcast(df) if small else df
+
     firsts = versions.select("product_id", "first_loaded").distinct()
-    c = candidates.join(bounded_broadcast(firsts), "product_id", "left")
+    c = candidates.join(side(firsts), "product_id", "left")
     pending = c.where(F.col("first_loaded").isNull()).select(*CLEAN_TRANSACTION_COLUMNS)
     ready = c.where(F.col("first_loaded").isNotNull()).withColumn(
         "matched_at", F.greatest(F.col("received_at"), F.col("first_loaded"))
     )
-    v = bounded_broadcast(versions.drop("first_loaded")).alias("v")
+    v = side(versions.drop("first_loaded")).alias("v")
     r = ready.alias("r")
     joined = r.join(
         v,
@@ -112,20 +122,29 @@ class RetryLoader:
         self.spark = spark
         self.read_master = read_master
         self.root = root
+        self._last: int | None = None  # last completed batch seen by this instance
+
+    def _pending_before(self, batch_id: int) -> DataFrame | None:
+        if self._last is not None and self._last == batch_id - 1:
+            return self.spark.read.parquet(f"{self.root}/pending/batch_id={self._last}", schema=_PENDING_SCHEMA)
+        # First batch of this run, or a replay: ask the progress table.
+        return _latest_pending(self.spark, self.root, batch_id)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         candidates = clean_transactions(batch)
-        pending_before = _latest_pending(self.spark, self.root, batch_id)
+        pending_before = self._pending_before(batch_id)
         if pending_before is not None:
             candidates = candidates.unionByName(pending_before.select(*CLEAN_TRANSACTION_COLUMNS))
-        versions = choice_versions(self.read_master())
-        matched, pending = resolve(candidates, versions)
+        master = self.read_master()
+        # Versions have at most one row per master row, so master's count bounds them.
+        matched, pending = resolve(candidates, choice_versions(master), small=fits_broadcast(master))
         matched.write.mode("overwrite").parquet(f"{self.root}/matched/batch_id={batch_id}")
         pending.write.mode("overwrite").parquet(f"{self.root}/pending/batch_id={batch_id}")
         # Written last: marks the batch's snapshot as complete.
         self.spark.range(1).select(F.lit(batch_id).alias("batch")).write.mode("overwrite").parquet(
             f"{self.root}/progress/batch_id={batch_id}"
         )
+        self._last = batch_id
 
 
 def retry_stream(
