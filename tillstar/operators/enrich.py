@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.cleanse import CLEAN_TRANSACTION_COLUMNS
-from tillstar.operators.joins import bounded_broadcast
+from tillstar.operators.joins import bounded_broadcast, fits_broadcast
 from tillstar.sources.schemas import MONEY
 
 MASTER_ATTRIBUTES = [
@@ -58,23 +58,32 @@ def fitted_sale(exact: Column) -> Column:
     return exact.try_cast(MONEY)
 
 
-def attach_master(clean_tx: DataFrame, chosen: DataFrame, how: str = "inner") -> DataFrame:
+def small_side(df: DataFrame, small: bool | None) -> DataFrame:
+    """``df`` marked for broadcast when known to be small; counted when unknown."""
+    if small is None:
+        return bounded_broadcast(df)
+    return F.broadcast(df) if small else df
+
+
+def attach_master(clean_tx: DataFrame, chosen: DataFrame, how: str = "inner", small: bool | None = None) -> DataFrame:
     """Join cleaned lines to chosen master rows; keeps the exact product as ``_exact_sale``.
 
     ``how="left"`` keeps unmatched lines with NULL master columns and
-    ``_matched = false``.
+    ``_matched = false``. ``small`` says whether ``chosen`` is known to fit a
+    broadcast (for instance because master data has no more rows than the
+    bound); when None its rows are counted.
     """
     right = chosen.withColumn("_matched", F.lit(True))
-    joined = clean_tx.join(bounded_broadcast(right), "product_id", how)
+    joined = clean_tx.join(small_side(right, small), "product_id", how)
     joined = joined.withColumn("_exact_sale", exact_sale(F.col("quantity"), F.col("price")))
     if how == "left":
         joined = joined.withColumn("_matched", F.coalesce(F.col("_matched"), F.lit(False)))
     return joined
 
 
-def enrich(clean_tx: DataFrame, chosen: DataFrame, keep_exact: bool = False) -> DataFrame:
+def enrich(clean_tx: DataFrame, chosen: DataFrame, keep_exact: bool = False, small: bool | None = None) -> DataFrame:
     """Cleaned lines with their product's chosen master row and the sale."""
-    joined = attach_master(clean_tx, chosen)
+    joined = attach_master(clean_tx, chosen, small=small)
     cols = [F.col(c) for c in CLEAN_TRANSACTION_COLUMNS + MASTER_ATTRIBUTES]
     cols.append(fitted_sale(F.col("_exact_sale")).alias("sale"))
     if keep_exact:
@@ -85,7 +94,8 @@ def enrich(clean_tx: DataFrame, chosen: DataFrame, keep_exact: bool = False) ->
 def unmatched(clean_tx: DataFrame, master: DataFrame) -> DataFrame:
     """Lines whose product_id is NULL or names no master row (of any load time)."""
     products = master.select("product_id").distinct()
-    return clean_tx.join(bounded_broadcast(products), "product_id", "left_anti").select(
+    small = fits_broadcast(master)  # distinct products never outnumber master rows
+    return clean_tx.join(small_side(products, small), "product_id", "left_anti").select(
         *CLEAN_TRANSACTION_COLUMNS
     )
 

@@ -27,9 +27,9 @@ ISSUE_CODES = [
 QUARANTINE_COLUMNS = CLEAN_TRANSACTION_COLUMNS + ["issues", "rejected"]
 
 
-def classify_lines(clean_tx: DataFrame, chosen: DataFrame) -> DataFrame:
+def classify_lines(clean_tx: DataFrame, chosen: DataFrame, small: bool | None = None) -> DataFrame:
     """Every cleaned line with its chosen master row (if any), issues and fate."""
-    j = attach_master(clean_tx, chosen, how="left")
+    j = attach_master(clean_tx, chosen, how="left", small=small)
     matched = F.col("_matched")
     fitted = fitted_sale(F.col("_exact_sale"))
     checks = {
@@ -48,15 +48,15 @@ def classify_lines(clean_tx: DataFrame, chosen: DataFrame) -> DataFrame:
     )
 
 
-def quarantine(clean_tx: DataFrame, chosen: DataFrame) -> DataFrame:
+def quarantine(clean_tx: DataFrame, chosen: DataFrame, small: bool | None = None) -> DataFrame:
     """Lines excluded from the fact (rejected) or loaded with a defect."""
-    lines = classify_lines(clean_tx, chosen)
+    lines = classify_lines(clean_tx, chosen, small)
     return lines.where(F.size("issues") > 0).select(*QUARANTINE_COLUMNS)
 
 
-def reconciliation(clean_tx: DataFrame, chosen: DataFrame) -> DataFrame:
+def reconciliation(clean_tx: DataFrame, chosen: DataFrame, small: bool | None = None) -> DataFrame:
     """One-row reconciliation of a batch load, computed in a single pass."""
-    lines = classify_lines(clean_tx, chosen)
+    lines = classify_lines(clean_tx, chosen, small)
     matched = F.col("_matched")
     fact_row = matched & F.col("order_id").isNotNull()
 

@@ -35,7 +35,7 @@ from tillstar.operators.merge import (
     merge_products,
     order_offsets,
 )
-from tillstar.operators.joins import bounded_broadcast
+from tillstar.operators.joins import bounded_broadcast, fits_broadcast
 from tillstar.operators.quality import QUARANTINE_COLUMNS, classify_lines
 from tillstar.session import run_folder
 from tillstar.sources.files import (
@@ -83,7 +83,8 @@ def prepare_load(
 ) -> Load:
     """Cleanse and classify a feed against master data, optionally staged to Parquet."""
     chosen = choose_master(clean_master_prices(master))
-    lines = classify_lines(clean_transactions(tx, formats), chosen)
+    # Chosen rows never outnumber master rows: master's row count bounds them.
+    lines = classify_lines(clean_transactions(tx, formats), chosen, small=fits_broadcast(master))
     if staging is not None:
         lines.write.mode("overwrite").parquet(staging)
         lines = tx.sparkSession.read.parquet(staging)

@@ -12,21 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators import checks, cleanse, dimensions, enrich, quality
 from tillstar.operators.fact import number_lines, sales_fact
+from tillstar.operators.joins import fits_broadcast
 from tillstar.plans import etl, reports
 from tillstar.session import run_folder
 from tillstar.sources.files import read_inputs, read_master, read_transactions, read_warehouse, table_path
 
 
 def _clean(spark: SparkSession, root: str):
+    """Feed, master data, cleaned lines, chosen master rows, and whether those fit a broadcast.
+
+    The chosen rows never outnumber master rows, so master's (cheap) row
+    count bounds them without computing the choice twice.
+    """
     tx, master = read_inputs(spark, root)
     clean_tx = cleanse.clean_transactions(tx)
     chosen = enrich.choose_master(cleanse.clean_master_prices(master))
-    return tx, master, clean_tx, chosen
+    return tx, master, clean_tx, chosen, fits_broadcast(master)
 
 
 def _enriched(spark: SparkSession, root: str) -> DataFrame:
-    _, _, clean_tx, chosen = _clean(spark, root)
-    return enrich.enrich(clean_tx, chosen)
+    _, _, clean_tx, chosen, small = _clean(spark, root)
+    return enrich.enrich(clean_tx, chosen, small=small)
 
 
 # --- inputs and cleansing ------------------------------------------------------------
@@ -59,7 +65,7 @@ def enrich_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unmatched_transactions(spark: SparkSession, root: str) -> DataFrame:
-    _, master, clean_tx, _ = _clean(spark, root)
+    _, master, clean_tx, _, _ = _clean(spark, root)
     return enrich.unmatched(clean_tx, master)
 
 
@@ -72,13 +78,13 @@ def enriched_preview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def transaction_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    _, _, clean_tx, chosen = _clean(spark, root)
-    return quality.quarantine(clean_tx, chosen)
+    _, _, clean_tx, chosen, small = _clean(spark, root)
+    return quality.quarantine(clean_tx, chosen, small)
 
 
 def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    _, _, clean_tx, chosen = _clean(spark, root)
-    return quality.reconciliation(clean_tx, chosen)
+    _, _, clean_tx, chosen, small = _clean(spark, root)
+    return quality.reconciliation(clean_tx, chosen, small)
 
 
 def master_conflicts(spark: SparkSession, root: str) -> DataFrame:
