@@ -30,8 +30,3 @@ def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
     """Whether ``df`` has at most the broadcast row bound (counting at most bound + 1 rows)."""
     limit = broadcast_limit(df) if max_rows is None else max_rows
     return df.limit(limit + 1).count() <= limit
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int | None = None) -> DataFrame:
-    """Join a large DataFrame to a side that is usually small."""
-    return big.join(bounded_broadcast(small, max_rows), on, how)
