@@ -205,16 +205,15 @@ def sales_outliers(wh: Warehouse, factor: Decimal | str | float = Decimal("1.5")
     factor = Decimal(str(factor))
     dates = wh.date.select("date_id", "order_date")
     products = wh.product.select("product_id", "product_name")
-    pre = (
-        wh.fact.where(F.col("sale").isNotNull())
-        .groupBy("product_id", "date_id")
-        .agg(F.sum("sale").alias("s"), F.count("sale").alias("c"))
-    )
+    # A product stored twice repeats all of its rows alike, which leaves its
+    # mean (and the comparison) unchanged, so the statistics need only the
+    # calendar join, whose repeated days do weigh individual rows.
     stats = (
-        pre.join(dates.select("date_id"), "date_id")
-        .join(products.select("product_id"), "product_id")
+        wh.fact.where(F.col("sale").isNotNull())
+        .select("product_id", "date_id", "sale")
+        .join(dates.select("date_id"), "date_id")
         .groupBy("product_id")
-        .agg(F.sum("s").alias("_sum"), F.sum("c").alias("_n"))
+        .agg(F.sum("sale").alias("_sum"), F.count("sale").alias("_n"))
     )
     rows = wh.fact.join(dates, "date_id").join(products, "product_id").join(bounded_broadcast(stats), "product_id")
     outliers = rows.where(F.col("sale") * F.col("_n") > F.lit(factor) * F.col("_sum"))
