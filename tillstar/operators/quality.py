@@ -40,8 +40,11 @@ def classify_lines(clean_tx: DataFrame, chosen: DataFrame, small: bool | None =
         "null_quantity": F.col("quantity").isNull(),
         "sale_out_of_range": matched & F.col("_exact_sale").isNotNull() & fitted.isNull(),
     }
-    issues = F.filter(
-        F.array(*[F.when(checks[code], F.lit(code)) for code in ISSUE_CODES]), lambda x: x.isNotNull()
+    # The codes are distinct, so removing the NULL placeholders with array_except
+    # keeps the list in order; unlike a lambda filter it stays in generated code.
+    issues = F.array_except(
+        F.array(*[F.when(checks[code], F.lit(code)) for code in ISSUE_CODES]),
+        F.array(F.lit(None).cast("string")),
     )
     return j.withColumn("sale", fitted).withColumn("issues", issues).withColumn(
         "rejected", F.col("order_id").isNull() | ~matched
