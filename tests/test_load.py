@@ -101,3 +101,28 @@ def test_incremental_merge_is_idempotent(spark, data_dir):
     second = etl.incremental_merge(spark, out, tx, master, out)
     for name, df in second.tables().items():
         assert sorted(map(tuple, df.collect()), key=str) == sorted(map(tuple, snapshot[name]), key=str), name
+
+
+def test_quarantine_codes_in_order(spark):
+    from tillstar.operators.quality import quarantine
+
+    # Made-up lines, each with a different set of defects.
+    lines = [
+        (None, "bad", 99, 1, "A", "M", None, T0),
+        (2, "2020-02-01", 5, 1, "A", "M", 1, T0),
+        (3, "2020-02-01", 6, 1, "A", "M", 100000, T0),
+        (4, "2020-02-30", 7, 1, "A", "M", 1, T0),
+    ]
+    master = [
+        (5, "Cam", "$10.00", 1, "S", 1, "St", T0),
+        (6, "TV", "$1299.00", 1, "S", 1, "St", T0),
+        (7, "Lamp", "n/a", 1, "S", 1, "St", T0),
+    ]
+    clean = clean_transactions(spark.createDataFrame(lines, TRANSACTION_SCHEMA))
+    chosen = choose_master(clean_master_prices(spark.createDataFrame(master, MASTER_SCHEMA)))
+    got = {r.order_id: (list(r.issues), r.rejected) for r in quarantine(clean, chosen).collect()}
+    assert got == {
+        None: (["null_order_id", "no_master_row", "invalid_date", "null_quantity"], True),
+        3: (["sale_out_of_range"], False),
+        4: (["invalid_date", "invalid_price"], False),
+    }
