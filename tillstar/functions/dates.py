@@ -17,9 +17,9 @@ _FIELD_DIGITS = {"yyyy": 4, "MM": 2, "dd": 2, "HH": 2, "mm": 2, "ss": 2}
 def format_regex(fmt: str) -> str:
     """A regular expression that text must match in full to be read with ``fmt``.
 
-    Spark's parser accepts a one-digit month for ``MM``; the feed contract
-    requires exactly four-digit years and two-digit fields, so the shape is
-    checked first and the parser then rejects impossible days.
+    Till dates must have exactly four-digit years and two-digit fields. The
+    shape is checked first, so acceptance never depends on how lenient the
+    parser is; the parser then rejects impossible days.
     """
     out = []
     i = 0
