@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import decontaminate, mixing, near_duplicates, quality, token_files
+from tillstar.llm import decontaminate, language, mixing, near_duplicates, quality, repeated_text, token_files, toxicity, warc
 from tillstar.scratch import Scratch
 
 #: Closes every document in token files.
@@ -28,6 +28,36 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontaminate.leaked_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
 
 
+def _held_out(parts: int, part: int) -> Column:
+    """Documents kept from training, by a checksum of their id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from three quarters of them."""
+    documents = _table(spark, folder, "documents")
+    held_out = _held_out(4, 2)
+    guess = language.train(documents.where(~held_out))
+    return documents.select("doc_id", held_out.alias("held_out"), guess.alias("guess")).select("doc_id", "held_out", "guess.*")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is, learned from four fifths of the labels."""
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = _held_out(5, 0)
+    labelled = labels.where(~held_out).select("doc_id", "toxic").join(documents.select("doc_id", "text"), "doc_id")
+    score = toxicity.train(labelled)
+    scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def web_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the pages as web archives and describe the records read back."""
+    out = f"{Scratch(spark, 'warc').folder}/archive"
+    warc.write(_table(spark, folder, "pages"), out)
+    return warc.read(spark, out)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix of sources takes from each document."""
     rows = _table(spark, folder, "documents").select("doc_id", "text", "source")
@@ -52,3 +82,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     rows = _table(spark, folder, "documents").select(F.struct("doc_id", "text").alias("document"))
     grouped = near_duplicates.group(rows, Scratch(spark, "near-duplicates"))
     return grouped.select("document.doc_id", "n_shingles", "component_id", "kept")
+
+
+def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without the text of earlier ones."""
+    kept = repeated_text.without_repeats(_table(spark, folder, "documents"), Scratch(spark, "repeats"))
+    return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")

@@ -26,8 +26,10 @@ from tokenizers import Tokenizer
 
 NO_ID = -(1 << 63)
 #: Words whose ids a task remembers; beyond that it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 READ_IDS = 4 << 20
+#: Text that is split into words at a time; a longer document stays whole.
+SLICE_BYTES = 2 << 20
 
 
 class _Encoder:
@@ -65,6 +67,11 @@ class _Encoder:
         return ids, np.diff(stops[np.cumsum(counts) - 1], prepend=0) if len(counts) else counts
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    rows = max(1, batch.num_rows * SLICE_BYTES // max(1, batch.nbytes))
+    return (batch.slice(first, rows) for first in range(0, batch.num_rows, rows))
+
+
 _MANIFEST = "part int, name string, n_documents long, n_ids long"
 
 
@@ -92,7 +99,7 @@ def write(documents: DataFrame, folder: str, model_file: str, end_id: int) -> No
             store.open_output_stream(f"{path}/{name}.docs") as docs_file,
         ):
             offsets_file.write(np.zeros(1, "<i8").tobytes())
-            for batch in batches:
+            for batch in chain.from_iterable(map(_slices, batches)):
                 ids, counts = encoder.encode(batch["text"].to_pylist())
                 ids_file.write(ids.astype(id_type).tobytes())
                 offsets_file.write((n_ids + np.cumsum(counts)).astype("<i8").tobytes())

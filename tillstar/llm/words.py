@@ -11,6 +11,8 @@ import pyarrow as pa
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: White space and all other ASCII characters that aren't letters or digits.
+_IS_MARK = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -56,9 +58,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def hashed_words(column: pa.Array, slice_bytes: int = 2 << 20) -> Iterator[Words]:
+def hashed_words(column: pa.Array, slice_bytes: int = 2 << 20, marks_split: bool = False) -> Iterator[Words]:
     """Lower-case A-Z, split at ASCII white space and hash every word.
 
+    With ``marks_split``, punctuation splits like white space.
+
     Documents are taken in slices of about ``slice_bytes``, which bounds the
     memory; a longer document is a slice of its own.
     """
@@ -69,13 +73,13 @@ def hashed_words(column: pa.Array, slice_bytes: int = 2 << 20) -> Iterator[Words
         bits = max(16, int(bounds[last] - bounds[first]).bit_length())
         power, inverse = _powers(_BASE, bits), _powers(_INVERSE, bits)
         part, edges = data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
-        yield Words(first, *_hash_slice(part, edges, power, inverse))
+        yield Words(first, *_hash_slice(part, edges, power, inverse, _IS_MARK if marks_split else _IS_SPACE))
         first = last
 
 
-def _hash_slice(part: np.ndarray, edges: np.ndarray, power: np.ndarray, inverse: np.ndarray) -> tuple:
+def _hash_slice(part: np.ndarray, edges: np.ndarray, power: np.ndarray, inverse: np.ndarray, breaks: np.ndarray) -> tuple:
     inside = np.zeros(len(part) + 2, dtype=bool)
-    np.logical_not(_IS_SPACE[part], out=inside[1:-1])
+    np.logical_not(breaks[part], out=inside[1:-1])
     begins = inside[1:] & ~inside[:-1]
     ends = inside[:-1] & ~inside[1:]
     # Words also begin and end where documents do.
