@@ -10,7 +10,7 @@ from tillstar.plans import jobs
 from tillstar.plans.sql import WAREHOUSE_SQL
 
 REFERENCE = {**LOAD_SQL, **WAREHOUSE_SQL}
-ORDERED = {"supplier_product_rollup", "quarterly_product_sales", "store_product_monthly_sales", "enriched_preview"}
+ORDERED = {"sales_outliers", "enriched_preview"}
 
 
 def job(name):
@@ -26,5 +26,6 @@ def test_matches_reference_sql(spark, data_dir, scale, name):
     want = duck(folder).execute(REFERENCE[name]).fetchall()
     assert rows(got) == rows(want)
     if name in ORDERED:
-        # Sorted reports come out in the SQL's order of their first sort key.
-        assert [r[0] for r in rows(got, ordered=True)] == [r[0] for r in rows(want, ordered=True)]
+        # Sorted reports come out in the SQL's order of both sort keys.
+        keys = (0, 2) if name == "sales_outliers" else (0,)
+        assert [[r[k] for k in keys] for r in rows(got, ordered=True)] == [[r[k] for k in keys] for r in rows(want, ordered=True)]

@@ -11,7 +11,7 @@ from tillstar.operators.cleanse import clean_master_prices, clean_transactions
 from tillstar.operators.enrich import choose_master, enrich, unmatched
 from tillstar.operators.fact import sales_fact
 from tillstar.plans import etl, jobs, reports
-from tillstar.session import run_folder
+from tillstar.session import checkpoint_root, run_folder
 from tillstar.sources.files import read_inputs, read_warehouse
 from tillstar.sources.schemas import MASTER_SCHEMA, TRANSACTION_SCHEMA
 
@@ -126,3 +126,12 @@ def test_quarantine_codes_in_order(spark):
         3: (["sale_out_of_range"], False),
         4: (["invalid_date", "invalid_price"], False),
     }
+
+
+def test_jobs_replace_their_tables(spark, data_dir):
+    for job, name in ((jobs.transaction_quarantine, "quarantine"), (jobs.merge_product_dimension, "product_dimension"), (jobs.fact_sales, "sales_fact")):
+        for scale in ("odd", "sf0.001"):
+            result = job(spark, os.path.join(data_dir, scale))
+        stored = spark.read.parquet(f"{checkpoint_root(spark)}/tables/{name}")
+        assert stored.count() == result.count() > 0
+        assert stored.exceptAll(result).isEmpty()

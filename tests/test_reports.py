@@ -105,9 +105,29 @@ def test_top_k_per_group_equals_brute_force(spark):
     data = [(g, i, (i * 7919) % 13) for g in range(3) for i in range(200)]
     df = spark.createDataFrame(data, "g int, id int, v int")
     order = [F.col("v").desc(), F.col("id").asc()]
-    got = top_k_per_group(df, ["g"], order, 4, ["id"], buckets=5).select("g", "rank", "id").collect()
+    got = top_k_per_group(df, ["g"], order, 4).select("g", "rank", "id").collect()
     want = []
     for g in range(3):
         ranked = sorted([r for r in data if r[0] == g], key=lambda r: (-r[2], r[1]))[:4]
         want += [(g, k + 1, r[1]) for k, r in enumerate(ranked)]
     assert sorted(tuple(r) for r in got) == sorted(want)
+
+
+def test_report_totals_by_hand(spark):
+    sales = [(D(2019, 1, 5), 1, 5, "1.10"), (D(2019, 1, 9), 2, 5, "2.20"), (D(2019, 4, 1), 1, 6, "4.00"),
+             (D(2019, 12, 31), 1, 5, "8.00"), (D(2020, 1, 1), 1, 5, "16.00"), (D(2019, 7, 1), 1, 6, None)]
+    wh = make_wh(spark, sales)
+    money = lambda rows: sorted([tuple(str(v) for v in r) for r in rows])
+    assert money(reports.store_analysis_view(wh).select("store_id", "product_id", "store_total").collect()) == [
+        ("3", "5", "27.30"), ("3", "6", "4.00")]
+    performance = reports.supplier_performance_view(wh).select("sales_year", "sales_month", "monthly_sales").collect()
+    assert money(performance) == [("2019", "1", "3.30"), ("2019", "12", "8.00"), ("2019", "4", "4.00"),
+                                  ("2019", "7", "None"), ("2020", "1", "16.00")]
+    quarters = reports.quarterly_product_sales(wh, 2019).collect()
+    assert [[str(r[f"Q{q}_sales"]) for q in (1, 2, 3, 4)] for r in quarters] == [
+        ["3.30", "0.00", "0.00", "8.00"], ["0.00", "4.00", "0.00", "0.00"]]
+    rollup = reports.supplier_product_rollup(wh, "DJI", 2019).select("product_id", "product_name", "sales_month", "total_sales")
+    assert [tuple(str(v) for v in r) for r in rollup.where("product_id = 5").collect() if r.product_name] == [
+        ("5", "P5", "None", "11.30"), ("5", "P5", "1", "3.30"), ("5", "P5", "12", "8.00")]
+    months = reports.store_product_monthly_sales(wh, "Tech Haven", 5).select("sales_month", "store_product_monthly_sales")
+    assert [tuple(str(v) for v in r) for r in months.collect()] == [("1", "19.30"), ("12", "8.00")]

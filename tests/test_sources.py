@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillstar.session import run_folder
@@ -15,6 +16,7 @@ CSV_OUT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "\\N",
+    "escape": '"',
 }
 
 
@@ -49,3 +51,22 @@ def test_csv_field_that_does_not_fit_becomes_null(spark):
     got = read_transactions(spark, out, fmt="csv").orderBy("order_id").collect()
     assert [(r.order_id, r.quantity) for r in got] == [(1, 2), (2, None)]
     assert read_transactions(spark, out, fmt="csv").where(F.col("customer_name") == "Ann").count() == 2
+
+
+def test_csv_of_another_program(spark, tmp_path):
+    """Doubled quotes, commas and line breaks in names, and columns in another order."""
+    file = tmp_path / "feed.csv"
+    file.write_text(
+        'customer_id,order_id,product_id,order_date,customer_name,gender,quantity,received_at\n'
+        '5,1,7,2020-01-02,"Ann ""Bo"" Lee, Jr",Female,2,2020-01-02T10:00:00Z\n'
+        '6,2,8,2020-01-03,"Two\nLines",Male,1,2020-01-03T10:00:00Z\n',
+        newline="",
+    )
+    rows = read_transactions(spark, str(file), fmt="csv").orderBy("order_id").collect()
+    assert [(r.order_id, r.customer_id, r.product_id, r.customer_name, r.quantity) for r in rows] == [
+        (1, 5, 7, 'Ann "Bo" Lee, Jr', 2),
+        (2, 6, 8, "Two\nLines", 1),
+    ]
+    file.write_text("order_id,product_id\n1,2\n")
+    with pytest.raises(ValueError, match="customer_id"):
+        read_transactions(spark, str(file), fmt="csv")

@@ -1,4 +1,4 @@
-"""Exact top-k within groups without sending a whole group to one task."""
+"""Exact top-k within groups."""
 
 from __future__ import annotations
 
@@ -9,31 +9,13 @@ from pyspark.sql import functions as F
 
 
 def top_k_per_group(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order: Sequence[Column],
-    k: int,
-    salt_cols: Sequence[str],
-    rank_col: str = "rank",
-    buckets: int | None = None,
+    df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int, rank_col: str = "rank"
 ) -> DataFrame:
     """The first ``k`` rows of each group by ``order``, numbered 1..k in ``rank_col``.
 
-    Rows are first spread over ``buckets`` salt buckets per group (hash of
-    ``salt_cols``); each bucket keeps its own top k, so the final ranking per
-    group sees at most ``buckets * k`` candidates. ``order`` must be total
-    (end with unique columns) for the result to be fixed.
+    Every task keeps only its own first ``k`` rows of a group before the
+    shuffle. ``order`` must be total (end with unique columns) for the result
+    to be fixed.
     """
-    n = buckets or _default_buckets(df)
-    salted = df.withColumn("_bucket", F.pmod(F.xxhash64(*salt_cols), F.lit(n)))
-    local = Window.partitionBy(*group_cols, "_bucket").orderBy(*order)
-    candidates = salted.withColumn("_local", F.row_number().over(local)).where(F.col("_local") <= k)
-    final = Window.partitionBy(*group_cols).orderBy(*order)
-    ranked = candidates.withColumn(rank_col, F.row_number().over(final)).where(F.col(rank_col) <= k)
-    return ranked.drop("_bucket", "_local")
-
-
-def _default_buckets(df: DataFrame) -> int:
-    """One salt bucket per shuffle partition (200 when the setting is not a number)."""
-    value = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    return int(value) if str(value).isdigit() else 200
+    window = Window.partitionBy(*group_cols).orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(window)).where(F.col(rank_col) <= k)

@@ -14,10 +14,18 @@ from tillstar.operators import checks, cleanse, dimensions, enrich, quality
 from tillstar.operators.fact import number_lines, sales_fact
 from tillstar.operators.joins import fits_broadcast
 from tillstar.plans import etl, reports
-from tillstar.session import run_folder
+from tillstar.session import checkpoint_root, run_folder
 from tillstar.sources.files import read_inputs, read_master, read_transactions, read_warehouse, table_path
 
 
+def _replaced(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
+    """Write ``table`` whole under the shared root in place of an earlier run's,
+    and return it as read back."""
+    path = f"{checkpoint_root(spark)}/tables/{name}"
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def _clean(spark: SparkSession, root: str):
     """Feed, master data, cleaned lines, chosen master rows, and whether those fit a broadcast.
 
@@ -79,7 +87,7 @@ def enriched_preview(spark: SparkSession, root: str) -> DataFrame:
 
 def transaction_quarantine(spark: SparkSession, root: str) -> DataFrame:
     _, _, clean_tx, chosen, small = _clean(spark, root)
-    return quality.quarantine(clean_tx, chosen, small)
+    return _replaced(spark, quality.quarantine(clean_tx, chosen, small), "quarantine")
 
 
 def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -140,7 +148,11 @@ def dim_supplier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
-    return sales_fact(_enriched(spark, root))
+    """The sales fact. Lines without an order number can't have a key: they are
+    left out and written as table ``fact_rejected``."""
+    enriched = _enriched(spark, root)
+    _replaced(spark, enriched.where("order_id IS NULL"), "fact_rejected")
+    return _replaced(spark, sales_fact(enriched), "sales_fact")
 
 
 def check_domains(spark: SparkSession, root: str) -> DataFrame:
@@ -176,11 +188,11 @@ def _merged(spark: SparkSession, root: str) -> etl.Merge:
 
 
 def merge_customer_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return _merged(spark, root).warehouse.customer
+    return _replaced(spark, _merged(spark, root).warehouse.customer, "customer_dimension")
 
 
 def merge_product_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return _merged(spark, root).warehouse.product
+    return _replaced(spark, _merged(spark, root).warehouse.product, "product_dimension")
 
 
 def merge_store_dimension(spark: SparkSession, root: str) -> DataFrame:

@@ -157,9 +157,7 @@ def top_weekend_products(wh: Warehouse, k: int = 5) -> DataFrame:
 
 def top_weekend_products_by_year(wh: Warehouse, k: int = 5) -> DataFrame:
     """The k products with the most weekend fact rows within every year."""
-    ranked = top_k_per_group(
-        _weekend_counts(wh, by_year=True), ["sales_year"], _weekend_order(), k, ["product_id", "product_name"]
-    )
+    ranked = top_k_per_group(_weekend_counts(wh, by_year=True), ["sales_year"], _weekend_order(), k)
     return ranked.select("sales_year", F.col("rank").cast("int"), "product_id", "product_name", "weekend_sales_count")
 
 
@@ -302,7 +300,7 @@ def top_customers_by_year(wh: Warehouse, k: int = 5) -> DataFrame:
     """The k best customers of every year, ranked as in the one-year report."""
     dates = _date_parts(wh.date).select("date_id", "sales_year")
     totals = _customer_totals(wh, wh.fact, dates, by_year=True)
-    ranked = top_k_per_group(totals, ["sales_year"], _customer_order(), k, ["customer_id", "customer_name"])
+    ranked = top_k_per_group(totals, ["sales_year"], _customer_order(), k)
     return ranked.select(
         "sales_year",
         F.col("rank").cast("int"),

@@ -7,6 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.session import run_folder
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the calling job made itself."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 class Scratch:
     """A fresh folder under the shared checkpoint root for one run of one job.
 
@@ -31,5 +37,4 @@ class Scratch:
         self._delete(self.folder)
 
     def _delete(self, folder: str) -> None:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        remove(self.spark, folder)

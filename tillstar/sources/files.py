@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillstar.sources.schemas import (
     MASTER_SCHEMA,
@@ -24,19 +25,34 @@ FEED_TABLE = "transaction_feed"
 MASTER_TABLE = "product_master"
 
 
+def _in_file_order(schema: T.StructType, header: list[str]) -> T.StructType:
+    """``schema`` in the order of a file's header; columns it lacks stay text."""
+    missing = set(schema.names) - set(header)
+    if missing:
+        raise ValueError(f"the CSV header lacks {', '.join(sorted(missing))}")
+    return T.StructType([schema[name] if name in schema.names else T.StructField(name, T.StringType()) for name in header])
+
+
 def _read(spark: SparkSession, schema, path: str, fmt: str, options: dict[str, str]) -> DataFrame:
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        # Header row, text kept as sent; a field that does not fit its type
+        # Header row, text kept as sent, quotes doubled inside quoted fields,
+        # which may hold line breaks. A field that does not fit its type
         # becomes NULL and the row stays. Pass nullValue when the files mark
         # NULL explicitly (CSV cannot tell an empty text from NULL otherwise).
         csv = {
             "header": "true",
             "mode": "PERMISSIVE",
+            "escape": '"',
+            "multiLine": "true",
+            "enforceSchema": "false",
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",
         }
-        return reader.options(**{**csv, **options}).csv(path)
+        csv = {**csv, **options}
+        if csv["header"] == "true":
+            schema = _in_file_order(schema, spark.read.options(**csv).csv(path).columns)
+        return spark.read.schema(schema).options(**csv).csv(path)
     return reader.options(**options).format(fmt).load(path)
 
 

@@ -1,7 +1,7 @@
 """Near-real-time warehouse load: each chunk of the feed into the star tables.
 
-Lines are cleaned and classified against master data as they stream, and
-numbered within their order by a stateful operator (``numbering``). Every
+Lines are cleaned and classified against master data as they stream, and each
+chunk numbers its lines after those that earlier chunks had of the same order. Every
 micro-batch then writes its rows under ``batch_id=N`` folders with overwrite,
 so a replayed batch rewrites the same files and a restart from the
 checkpoint neither loses nor doubles rows. Within a batch, new dimension rows
@@ -14,6 +14,8 @@ Per batch, the loader keeps:
 * ``order_candidates`` and ``fact_dates`` (first and last valid fact date);
   the order dimension and the calendar are reduced over all batches on read.
 * ``sales_fact``, ``pending`` (lines without master data) and ``quarantine``.
+* ``order_lines``: fact lines of each order in the batch, stored by ranges of
+  order numbers, from which later batches number on.
 * ``progress``: one row, written last; readers see completed batches only.
 
 Product, store and supplier dimensions come from master data and are written
@@ -35,12 +37,16 @@ from tillstar.operators.dimensions import (
     supplier_dimension,
 )
 from tillstar.operators.enrich import choose_master
-from tillstar.operators.fact import FACT_COLUMNS, transaction_id
+from tillstar.operators.fact import FACT_COLUMNS, number_lines
 from tillstar.operators.quality import QUARANTINE_COLUMNS, classify_lines
+from tillstar.scratch import remove
 from tillstar.session import checkpoint_root
 from tillstar.sources.files import Warehouse, conform, write_concurrently
-from tillstar.streaming.feed import run_to_end, state_partitions
-from tillstar.streaming.numbering import LINE_COLUMN, number_streamed_lines
+from tillstar.streaming.feed import run_to_end
+
+#: Orders whose line counts share a folder.
+ORDERS_PER_RANGE = 1_000_000
+_ORDER_LINES = "order_id long, lines long, batch_id long, order_range long"
 
 
 def _part(root: str, table: str, batch_id: int) -> str:
@@ -68,18 +74,29 @@ class WarehouseStreamLoader:
             conform(df, name).write.mode("overwrite").parquet(f"{self.root}/{name}")
 
     def classify(self, stream: DataFrame) -> DataFrame:
-        """The stream's lines, classified and numbered within their orders."""
-        return number_streamed_lines(classify_lines(clean_transactions(stream), self.chosen))
+        """The stream's lines with what becomes of each."""
+        return classify_lines(clean_transactions(stream), self.chosen)
+
+    def _earlier_lines(self, orders: DataFrame, batch_id: int) -> DataFrame | None:
+        """Fact lines that earlier batches had of ``orders``. A batch that is
+        run again sees the same batches before it, so its numbers stay."""
+        if not batch_id:
+            return None
+        earlier = self.spark.read.schema(_ORDER_LINES).parquet(f"{self.root}/order_lines").where(F.col("batch_id") < batch_id)
+        of_chunk = orders.select("order_range", "order_id")
+        return earlier.join(of_chunk, ["order_range", "order_id"]).groupBy("order_id").agg(F.sum("lines").alias("line_offset"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         root = self.root
-        # Staged first: the batch plan holds the stateful numbering and must run once.
+        # Staged first, so that all tables come from the same lines.
         stage = _part(root, "_lines", batch_id)
         batch.write.mode("overwrite").parquet(stage)
         lines = spark.read.parquet(stage)
         clean = lines.select(*CLEAN_TRANSACTION_COLUMNS)
-        fact_lines = lines.where(F.col(LINE_COLUMN).isNotNull())
+        fact_lines = lines.where(F.col("_matched") & F.col("order_id").isNotNull())
+        counts = fact_lines.groupBy("order_id").agg(F.count("*").alias("lines"))
+        counts = counts.withColumn("order_range", F.floor(F.col("order_id") / ORDERS_PER_RANGE))
 
         # Dimensions first (independent, so written concurrently).
         customers = (
@@ -94,12 +111,15 @@ class WarehouseStreamLoader:
             [
                 lambda: customers.write.mode("overwrite").parquet(_part(root, "customer_candidates", batch_id)),
                 lambda: orders.write.mode("overwrite").parquet(_part(root, "order_candidates", batch_id)),
+                lambda: counts.write.mode("overwrite").partitionBy("order_range").parquet(
+                    _part(root, "order_lines", batch_id)
+                ),
                 lambda: days.write.mode("overwrite").parquet(_part(root, "fact_dates", batch_id)),
             ]
         )
 
         # Then the facts, with the lines waiting for master data and the quarantine.
-        fact = fact_lines.withColumn("transaction_id", transaction_id(F.col("order_id"), F.col(LINE_COLUMN)))
+        fact = number_lines(fact_lines, self._earlier_lines(counts, batch_id))
         write_concurrently(
             [
                 lambda: conform(fact, "sales_fact").write.mode("overwrite").parquet(
@@ -119,6 +139,7 @@ class WarehouseStreamLoader:
         spark.range(1).select(F.lit(batch_id).alias("batch")).write.mode("overwrite").parquet(
             _part(root, "progress", batch_id)
         )
+        remove(spark, stage)
 
 
 def load_stream(
@@ -128,16 +149,13 @@ def load_stream(
     root: str,
     checkpoint: str,
     available_now: bool = True,
-    partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start the stream load into ``root``; progress and line-number state are
-    kept in ``checkpoint``. ``partitions`` sizes the state on first start."""
+    """Start the stream load into ``root``; its progress is kept in ``checkpoint``."""
     loader = WarehouseStreamLoader(spark, master, root)
     loader.write_master_dimensions()
     writer = loader.classify(stream).writeStream.option("checkpointLocation", checkpoint).foreachBatch(loader)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    with state_partitions(spark, partitions):
-        return writer.start()
+    return writer.start()
 
 
 def read_stream_warehouse(spark: SparkSession, root: str) -> Warehouse:
@@ -176,7 +194,6 @@ def load_to_end(
     master: DataFrame,
     root: str,
     checkpoint: str,
-    partitions: int | None = None,
 ) -> Warehouse:
-    run_to_end(load_stream(spark, stream, master, root, checkpoint, partitions=partitions))
+    run_to_end(load_stream(spark, stream, master, root, checkpoint))
     return read_stream_warehouse(spark, root)
