@@ -22,8 +22,11 @@ from tillstar.llm.words import hashed_words
 TRAINING_ROWS = 10_000
 #: Terms that the model weighs, those most unevenly spread between the labels,
 #: and the least chi-squared statistic of such a term.
-TERMS = 256
+TERMS = 64
 LEAST_CHI_SQUARED = 16.0
+#: Beside whole words, so many first bytes of each are terms, since an insult
+#: may take many endings.
+BEGINNINGS = (4, 5, 6)
 FACTORS = 8
 TURNS = 400
 
@@ -31,28 +34,33 @@ TURNS = 400
 def _terms(text: pa.Array) -> list[np.ndarray]:
     """The distinct hashed terms of each text."""
     found = []
-    for words in hashed_words(text, marks_split=True):
+    for words in hashed_words(text, marks_split=True, beginnings=BEGINNINGS):
         found += [np.unique(words.hashes[a:b]) for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
     return found
 
 
 def _present(documents: list[np.ndarray], vocabulary: np.ndarray) -> np.ndarray:
-    x = np.zeros((len(documents), len(vocabulary)), np.float32)
+    x = np.zeros((len(documents), len(vocabulary)), np.float64)
     for row, own in enumerate(documents):
         x[row] = np.isin(vocabulary, own, assume_unique=True)
     return x
 
 
 def _telling(documents: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """Terms whose presence depends most on the label, sorted."""
-    terms, places = np.unique(np.concatenate(documents), return_inverse=True)
-    label = np.repeat(toxic, [len(x) for x in documents])
-    with_term = np.bincount(places, minlength=len(terms)).astype(float)
-    both, n, positive = np.bincount(places, weights=label, minlength=len(terms)), len(toxic), toxic.sum()
+    """Terms of toxic texts whose presence depends most on the label, sorted."""
+    insulting = [own for own, label in zip(documents, toxic, strict=True) if label]
+    if not insulting:
+        return np.empty(0, np.uint64)
+    terms, both = np.unique(np.concatenate(insulting), return_counts=True)
+    terms, both = terms[both >= 3], both[both >= 3].astype(float)
+    with_term, n, positive = both.copy(), len(toxic), len(insulting)
+    for own, label in zip(documents, toxic, strict=True):
+        if not label:
+            with_term[np.isin(terms, own, assume_unique=True)] += 1
     spread = with_term * (n - with_term) * positive * (n - positive)
     chi = n * (both * n - with_term * positive) ** 2 / np.maximum(spread, 1)
     best = np.argsort(-chi, kind="stable")[:TERMS]
-    return np.sort(terms[best[(chi[best] >= LEAST_CHI_SQUARED) & (with_term[best] >= 3)]])
+    return np.sort(terms[best[chi[best] >= LEAST_CHI_SQUARED]])
 
 
 class _FactorizationMachine:
@@ -65,7 +73,7 @@ class _FactorizationMachine:
         pairs = 0.5 * ((x @ factors) ** 2 - x @ factors**2).sum(axis=1)
         return 1 / (1 + np.exp(-np.clip(offset + x @ weights + pairs, -30, 30)))
 
-    def fit(self, x: np.ndarray, y: np.ndarray, rate: float = 0.05, penalty: float = 1e-3) -> None:
+    def fit(self, x: np.ndarray, y: np.ndarray, rate: float = 0.05, penalty: float = 1e-5) -> None:
         """Minimise the logistic loss by Adam over all rows."""
         mean, square = [np.zeros_like(p) for p in self.parts], [np.zeros_like(p) for p in self.parts]
         for turn in range(1, TURNS + 1):
@@ -81,10 +89,10 @@ class _FactorizationMachine:
 def _scorer(model: _FactorizationMachine, vocabulary: np.ndarray) -> Callable[[pa.Array], pa.Array]:
     def score(text: pa.Array) -> pa.Array:
         scores = []
-        for words in hashed_words(text, marks_split=True):
+        for words in hashed_words(text, marks_split=True, beginnings=BEGINNINGS):
             at = np.minimum(np.searchsorted(vocabulary, words.hashes), len(vocabulary) - 1)
             known = np.flatnonzero(vocabulary[at] == words.hashes)
-            x = np.zeros((len(words.bounds) - 1, len(vocabulary)), np.float32)
+            x = np.zeros((len(words.bounds) - 1, len(vocabulary)), np.float64)
             x[np.searchsorted(words.bounds, known, side="right") - 1, at[known]] = 1
             scores.append(model.score(x))
         return pa.array(np.concatenate(scores) if scores else [], pa.float64())

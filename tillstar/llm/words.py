@@ -58,10 +58,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def hashed_words(column: pa.Array, slice_bytes: int = 2 << 20, marks_split: bool = False) -> Iterator[Words]:
+def hashed_words(
+    column: pa.Array, slice_bytes: int = 2 << 20, marks_split: bool = False, beginnings: tuple[int, ...] = ()
+) -> Iterator[Words]:
     """Lower-case A-Z, split at ASCII white space and hash every word.
 
-    With ``marks_split``, punctuation splits like white space.
+    With ``marks_split``, punctuation splits like white space. For each length
+    in ``beginnings``, the first so many bytes of a word are hashed too and
+    stand beside it; a word that isn't longer stands there again.
 
     Documents are taken in slices of about ``slice_bytes``, which bounds the
     memory; a longer document is a slice of its own.
@@ -73,11 +77,13 @@ def hashed_words(column: pa.Array, slice_bytes: int = 2 << 20, marks_split: bool
         bits = max(16, int(bounds[last] - bounds[first]).bit_length())
         power, inverse = _powers(_BASE, bits), _powers(_INVERSE, bits)
         part, edges = data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
-        yield Words(first, *_hash_slice(part, edges, power, inverse, _IS_MARK if marks_split else _IS_SPACE))
+        yield Words(first, *_hash_slice(part, edges, power, inverse, _IS_MARK if marks_split else _IS_SPACE, beginnings))
         first = last
 
 
-def _hash_slice(part: np.ndarray, edges: np.ndarray, power: np.ndarray, inverse: np.ndarray, breaks: np.ndarray) -> tuple:
+def _hash_slice(
+    part: np.ndarray, edges: np.ndarray, power: np.ndarray, inverse: np.ndarray, breaks: np.ndarray, beginnings: tuple[int, ...]
+) -> tuple:
     inside = np.zeros(len(part) + 2, dtype=bool)
     np.logical_not(breaks[part], out=inside[1:-1])
     begins = inside[1:] & ~inside[:-1]
@@ -89,7 +95,9 @@ def _hash_slice(part: np.ndarray, edges: np.ndarray, power: np.ndarray, inverse:
     starts, stops = np.flatnonzero(begins), np.flatnonzero(ends)
     sums = np.zeros(len(part) + 1, dtype=np.uint64)
     np.cumsum((_LOWER[part].astype(np.uint64) + np.uint64(1)) * power[: len(part)], out=sums[1:])
-    return mix((sums[stops] - sums[starts]) * inverse[starts]), np.searchsorted(starts, edges)
+    stops = np.stack([stops, *(np.minimum(stops, starts + length) for length in beginnings)], axis=1)
+    hashes = mix((sums[stops] - sums[starts, None]) * inverse[starts, None])
+    return hashes.ravel(), np.searchsorted(starts, edges) * stops.shape[1]
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
