@@ -117,13 +117,17 @@ def train(labelled: DataFrame) -> Column:
     """Learn from ``labelled`` (text, lang) and return a column that guesses
     the language of column ``text``, a struct of ``lang_pred`` and ``score``.
 
-    The driver gathers at most ``TRAINING_ROWS`` documents of each language,
-    picked by a hash of their text. Texts that are null or have no letters are
+    The driver gathers at most ``TRAINING_ROWS`` different texts of each
+    language, those with the least hashes. Texts that are null or have no letters are
     ``und`` with score 0, as is everything where there is nothing to learn from.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    usable = labelled.where("lang is not null and text rlike '[\\\\p{L}]'").select("text", "lang")
-    rows = usable.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= TRAINING_ROWS).drop("_n").toArrow()
+    usable = labelled.where("lang is not null and text rlike '[\\\\p{L}]'").select("lang", "text", F.xxhash64("text").alias("hash"))
+    order = Window.partitionBy("lang").orderBy("hash")
+    ranked = usable.select("lang", "hash").distinct().withColumn("place", F.row_number().over(order))
+    # Texts stay where they are until it is known which few are needed.
+    last = ranked.where(F.col("place") <= TRAINING_ROWS).groupBy("lang").agg(F.max("hash").alias("last"))
+    few = usable.join(F.broadcast(last), "lang").where("hash <= last")
+    rows = few.groupBy("lang", "hash").agg(F.min("text").alias("text")).orderBy("lang", "hash").toArrow()
     if not rows.num_rows:
         return F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     x, lang = np.vstack(list(_features(rows["text"]))), np.array(rows["lang"].to_pylist())
