@@ -45,7 +45,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic each document is, learned from four fifths of the labels."""
     documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     held_out = _held_out(5, 0)
-    labelled = labels.where(~held_out).select("doc_id", "toxic").join(documents.select("doc_id", "text"), "doc_id")
+    # Few labels are picked before they meet the texts, so texts need not be shuffled.
+    usable = labels.where(~held_out & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    some = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(toxicity.TRAINING_ROWS)
+    labelled = documents.select("doc_id", "text").join(F.broadcast(some), "doc_id")
     score = toxicity.train(labelled)
     scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
