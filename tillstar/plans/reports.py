@@ -100,12 +100,9 @@ def supplier_performance_view(wh: Warehouse) -> DataFrame:
 # --- Q2: supplier product rollup ---------------------------------------------
 
 def _supplier_products(wh: Warehouse, fact: DataFrame, dates: DataFrame, suppliers: DataFrame) -> DataFrame:
-    f = _fact_sums(fact, ["date_id", "product_id", "supplier_id"])
-    return (
-        f.join(dates, "date_id")
-        .join(suppliers, "supplier_id")
-        .join(wh.product.select("product_id", "product_name"), "product_id")
-    )
+    periods = [c for c in dates.columns if c != "date_id"]
+    f = _fact_sums(fact.join(dates, "date_id").join(suppliers, "supplier_id"), ["product_id", *suppliers.columns, *periods])
+    return f.join(wh.product.select("product_id", "product_name"), "product_id")
 
 
 def supplier_product_rollup(wh: Warehouse, supplier_name: str = "DJI", year: int = 2019) -> DataFrame:
@@ -136,10 +133,10 @@ def supplier_product_rollup_all(wh: Warehouse) -> DataFrame:
 
 def _weekend_counts(wh: Warehouse, by_year: bool) -> DataFrame:
     weekend = _date_parts(wh.date).where(is_weekend(F.col("order_date"))).select("date_id", "sales_year")
-    f = wh.fact.groupBy("date_id", "product_id").agg(F.count(F.lit(1)).alias("c"))
-    j = f.join(weekend, "date_id").join(wh.product.select("product_id", "product_name"), "product_id")
-    keys = (["sales_year"] if by_year else []) + ["product_id", "product_name"]
-    return j.groupBy(*keys).agg(F.sum("c").cast("long").alias("weekend_sales_count"))
+    year = ["sales_year"] if by_year else []
+    f = wh.fact.join(weekend, "date_id").groupBy(*year, "product_id").agg(F.count(F.lit(1)).alias("c"))
+    j = f.join(wh.product.select("product_id", "product_name"), "product_id")
+    return j.groupBy(*year, "product_id", "product_name").agg(F.sum("c").cast("long").alias("weekend_sales_count"))
 
 
 def _weekend_order():
@@ -173,8 +170,9 @@ def _quarter_pivot(j: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _product_quarters(wh: Warehouse, fact: DataFrame, dates: DataFrame) -> DataFrame:
-    f = _fact_sums(fact, ["date_id", "product_id"])
-    return f.join(dates, "date_id").join(wh.product.select("product_id", "product_name"), "product_id")
+    periods = [c for c in dates.columns if c != "date_id"]
+    f = _fact_sums(fact.join(dates, "date_id"), ["product_id", *periods])
+    return f.join(wh.product.select("product_id", "product_name"), "product_id")
 
 
 def quarterly_product_sales(wh: Warehouse, year: int = 2019) -> DataFrame:
@@ -236,9 +234,9 @@ def store_analysis_view(wh: Warehouse) -> DataFrame:
 # --- Q7: store product months --------------------------------------------------------
 
 def _store_product_months(fact: DataFrame, wh: Warehouse, stores: DataFrame, products: DataFrame) -> DataFrame:
-    f = _fact_sums(fact, ["date_id", "store_id", "product_id"])
     months = _date_parts(wh.date).select("date_id", "sales_month")
-    j = f.join(months, "date_id").join(stores, "store_id").join(products, "product_id")
+    f = _fact_sums(fact.join(months, "date_id"), ["store_id", "product_id", "sales_month"])
+    j = f.join(stores, "store_id").join(products, "product_id")
     return j.groupBy("store_id", "product_id", "sales_month").agg(_total(alias="store_product_monthly_sales"))
 
 
