@@ -196,6 +196,14 @@ def test_toxicity_learns_a_pair_of_terms(spark):
     assert spark.range(1).select(F.lit("x").alias("text")).select(toxicity.train(table.limit(0))).first()[0] == 0
 
 
+def test_toxicity_knows_insults_by_their_beginning(spark):
+    # A made-up insult that never ends the same way twice.
+    texts = [(_prose(i, 15) + f" grumpf{i}" * (i % 3 == 0), int(i % 3 == 0)) for i in range(300)]
+    table = spark.createDataFrame(texts, "text string, toxic int")
+    score = toxicity.train(table.limit(200))
+    assert table.where((score >= 0.5) != (F.col("toxic") == 1)).count() == 0
+
+
 def test_archives_are_read_back_whatever_the_ranges(spark):
     # The second payload holds the mark of a gzip member and a record's first line.
     pages = [(3, "http://a", "<p>x</p>"), (1, None, "<p>x</p>"), (2, "http://b\r\nX: y", "\x1f\x8b\x08 WARC/1.1\r\n\r\n"), (4, "u", None), (5, "u", ""), (6, "é", _prose(1, 20_000))]

@@ -172,7 +172,8 @@ def judge(rows: DataFrame, scratch: Scratch) -> DataFrame:
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     )
     within = reduce(lambda a, b: a & b, (F.col(share) <= F.col("limits")[share] for share in SHARES))
-    limits = adaptive_limits(measured).withColumnsRenamed({"lang": "_lang", "source": "_source"})
+    # Once written, the limits have a known size: Spark broadcasts them if small, and a large source stays spread out.
+    limits = scratch.keep(adaptive_limits(measured).withColumnsRenamed({"lang": "_lang", "source": "_source"}), "limits")
     return (
         measured.join(limits, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left")
         .withColumn("base_failed", base_failed)
