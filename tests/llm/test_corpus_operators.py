@@ -246,9 +246,9 @@ def test_repeated_text_goes_byte_by_byte(spark, nothing):
         seen.update(own)
         kept = bytes(x for x, out in zip(data, gone, strict=True) if not out)
         expected[doc_id] = (len(data), len(data) - len(kept), len(re.findall(rb"1+", bytes(gone))), kept)
-    found = repeated_text.without_repeats(rows, Scratch(spark, "t")).collect()
+    found = repeated_text.without_repeats(rows).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == expected
-    assert repeated_text.without_repeats(nothing, Scratch(spark, "t")).count() == 0
+    assert repeated_text.without_repeats(nothing).count() == 0
 
 
 def test_secrets_are_told_from_checksums_by_their_neighbours(spark, documents):

@@ -89,5 +89,5 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document without the text of earlier ones."""
-    kept = repeated_text.without_repeats(_table(spark, folder, "documents"), Scratch(spark, "repeats"))
+    kept = repeated_text.without_repeats(_table(spark, folder, "documents"))
     return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")

@@ -8,13 +8,12 @@ them side by side:
    anchor. Neighbouring strings share anchors, so a text has few of them, and
    equal strings always have the same.
 2. Anchors that only one document has are dropped. Around the others, the text
-   goes to the task of the anchor and is sorted there by induction.
+   goes to the shard of the anchor and is sorted there by induction.
 3. What is found comes back to its document as ranges of bytes.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,9 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillstar.llm.suffixes import suffix_array
+from tillstar.llm.suffixes import eight_bytes, suffix_array
 from tillstar.llm.words import mix, text_bytes
-from tillstar.scratch import Scratch
 
 LENGTH = 50
 PIECE = 16
@@ -33,23 +31,22 @@ SLICE_BYTES = 1 << 20
 #: Bytes of text for each task that sorts.
 SHARD_BYTES = 24 << 20
 
-_RUN = np.dtype([("anchor", "<u8"), ("doc_id", "<i8"), ("row", "<i8"), ("start", "<i4"), ("count", "<i4")])
-_FOUND = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("stop", T.IntegerType())]))
-_CONTEXTS = T.ArrayType(
-    T.StructType([T.StructField("anchor", T.LongType()), T.StructField("start", T.IntegerType()), T.StructField("text", T.BinaryType())])
-)
+#: Runs are kept small, since there are many: anchors are shortened to what
+#: tells them apart within a shard. Two that then look equal cost some sorting,
+#: but change no result.
+_RUN = np.dtype([("anchor", "<u4"), ("doc_id", "<i8"), ("row", "<i4"), ("start", "<i4"), ("count", "u1")])
+#: Strings of one run at most.
+LONGEST_RUN = 250
+#: A run on its way back to its document is one number: shard, start, count.
+_START_BITS, _COUNT_BITS = 31, 8
 
 
 def _runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     """Document, start, count and anchor of each run of strings that share one."""
     if len(data) < LENGTH:
         return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),)
-    low = np.zeros(len(data) - PIECE + 1, np.uint64)
-    high = low.copy()
-    for i in range(8):
-        low = low << np.uint64(8) | data[i : i + len(low)]
-        high = high << np.uint64(8) | data[i + 8 : i + 8 + len(low)]
-    least, width = mix(low ^ mix(high)), 1
+    blocks = eight_bytes(data)
+    least, width = mix(blocks[:-8] * np.uint64(0x9E3779B97F4A7C15) + blocks[8:]), 1
     while width < LENGTH - PIECE + 1:
         step = min(width, LENGTH - PIECE + 1 - width)
         least, width = np.minimum(least[:-step], least[step:]), width + step
@@ -58,104 +55,168 @@ def _runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     at = np.arange(len(document)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     anchor = least[bounds[document] + at]
     # Long runs, as in a row of equal bytes, are cut.
-    new = np.flatnonzero((np.diff(anchor, prepend=~anchor[:1]) != 0) | (at % (8 * LENGTH) == 0)) if len(anchor) else at
+    new = np.flatnonzero((np.diff(anchor, prepend=~anchor[:1]) != 0) | (at % LONGEST_RUN == 0)) if len(anchor) else at
     return document[new], at[new], np.diff(new, append=len(anchor)), anchor[new]
 
 
+def _packed(runs: np.ndarray) -> bytes:
+    """Runs byte column by byte column, which compresses better."""
+    return runs.view(np.uint8).reshape(-1, _RUN.itemsize).T.tobytes()
+
+
+def _unpacked(blob: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(blob, np.uint8).reshape(_RUN.itemsize, -1).T).view(_RUN).ravel()
+
+
 def _file_runs(shards: int):
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, bounds = text_bytes(batch["text"])
-            ids, rows, first = batch["doc_id"].to_numpy(), batch["row"].to_numpy(), 0
-            while first < len(ids):
-                last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + SLICE_BYTES, side="right")) - 1)
-                document, start, count, anchor = _runs(data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first])
-                runs = np.empty(len(anchor), _RUN)
-                runs["anchor"], runs["start"], runs["count"] = anchor, start, count
-                runs["doc_id"], runs["row"] = ids[first + document], rows[first + document]
-                shard = (anchor % np.uint64(shards)).astype(np.int64)
-                order = np.argsort(shard, kind="stable")
-                cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-                full = np.flatnonzero(np.diff(cuts))
-                blobs = [runs[order[cuts[i] : cuts[i + 1]]].tobytes() for i in full]
-                yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array(blobs, pa.binary())], ["shard", "runs"])
-                first = last
+        for batch in _slices(batches, SLICE_BYTES):
+            document, start, count, anchor = _runs(*text_bytes(batch["text"]))
+            runs = np.empty(len(anchor), _RUN)
+            runs["anchor"], runs["start"], runs["count"] = anchor // np.uint64(shards) & np.uint64(0xFFFFFFFF), start, count
+            runs["doc_id"], runs["row"] = batch["doc_id"].to_numpy()[document], batch["row"].to_numpy()[document]
+            shard = (anchor % np.uint64(shards)).astype(np.int64)
+            order = np.argsort(shard, kind="stable")
+            cuts = np.searchsorted(shard[order], np.arange(shards + 1))
+            full = np.flatnonzero(np.diff(cuts))
+            blobs = [_packed(runs[order[cuts[i] : cuts[i + 1]]]) for i in full]
+            yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array(blobs, pa.binary())], ["shard", "runs"])
 
     return file
 
 
 def _shared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs whose anchor more than one document has."""
-    blobs = [np.frombuffer(x, _RUN) for batch in batches for x in batch["runs"].to_pylist()]
-    if not blobs:
-        return
-    runs = np.concatenate(blobs)
-    runs = runs[np.argsort(runs["anchor"])]
-    starts = np.flatnonzero(np.diff(runs["anchor"], prepend=~runs["anchor"][:1]))
-    sizes = np.diff(starts, append=len(runs))
-    shared = np.minimum.reduceat(runs["doc_id"], starts) < np.maximum.reduceat(runs["doc_id"], starts)
-    runs = runs[np.repeat(shared, sizes)]
-    for i in range(0, len(runs), 100_000):
-        part = runs[i : i + 100_000]
-        arrays = [np.ascontiguousarray(part[name]) for name in ("doc_id", "row", "start", "count")]
-        yield pa.RecordBatch.from_arrays([*map(pa.array, arrays), pa.array(part["anchor"].astype(np.int64))], ["doc_id", "row", "start", "count", "anchor"])
-
-
-def _contexts(text: pa.Array, runs: pa.Array) -> pa.Array:
-    """The bytes of each run's strings."""
-    data, bounds = text_bytes(text)
-    whole, found = data.tobytes(), []
-    for first, own in zip(bounds[:-1].tolist(), runs.to_pylist(), strict=True):
-        found.append([(r["anchor"], r["start"], whole[first + r["start"] : first + r["start"] + r["count"] + LENGTH - 1]) for r in own])
-    return pa.array([[dict(zip(("anchor", "start", "text"), x, strict=True)) for x in own] for own in found], pa.list_(pa.struct([("anchor", pa.int64()), ("start", pa.int32()), ("text", pa.binary())])))
-
-
-def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ranges of bytes that an earlier document has, by suffix array."""
-    table = [b for b in batches if b.num_rows]
-    if not table:
-        return
-    table = pa.Table.from_batches(table)
-    data, bounds = text_bytes(table["text"])
-    ids, offsets = table["doc_id"].to_numpy(), table["start"].to_numpy()
+    filed = [(shard, _unpacked(blob)) for b in batches for shard, blob in zip(b["shard"].to_pylist(), b["runs"].to_pylist(), strict=True)]
+    # A task may have several shards.
+    for shard in sorted({shard for shard, _ in filed}):
+        runs = np.concatenate([own for other, own in filed if other == shard])
+        runs = runs[np.argsort(runs["anchor"])]
+        starts = np.flatnonzero(np.diff(runs["anchor"], prepend=~runs["anchor"][:1]))
+        sizes = np.diff(starts, append=len(runs))
+        shared = np.minimum.reduceat(runs["doc_id"], starts) < np.maximum.reduceat(runs["doc_id"], starts)
+        runs = runs[np.repeat(shared, sizes)]
+        for i in range(0, len(runs), 100_000):
+            part = runs[i : i + 100_000]
+            run = (shard << _START_BITS | part["start"].astype(np.int64)) << _COUNT_BITS | part["count"]
+            arrays = part["doc_id"].astype(np.int64), part["row"].astype(np.int32), run
+            yield pa.RecordBatch.from_arrays([*map(pa.array, arrays)], ["doc_id", "row", "run"])
+
+
+def _of_rows(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each row's numbers begin (one more entry than rows), and all numbers."""
+    lengths = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    return np.concatenate([[0], np.cumsum(lengths)]), lists.flatten().to_numpy()
+
+
+def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Rows with about ``size`` bytes of text at a time; a longer text comes alone."""
+    for batch in batches:
+        _, bounds = text_bytes(batch["text"])
+        first = 0
+        while first < len(batch):
+            last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, side="right")) - 1)
+            yield batch.slice(first, last - first)
+            first = last
+
+
+def _file_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of each run's strings, compressed together for each shard."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    for batch in _slices(batches, 4 * SLICE_BYTES):
+        data, bounds = text_bytes(batch["text"])
+        rows, runs = _of_rows(batch["runs"])
+        row = np.repeat(np.arange(len(batch)), np.diff(rows))
+        order = np.argsort(runs, kind="stable")
+        row, runs = row[order], runs[order]
+        start = runs >> _COUNT_BITS & (1 << _START_BITS) - 1
+        begin, lengths = bounds[row] + start, (runs & (1 << _COUNT_BITS) - 1) + LENGTH - 1
+        whole = memoryview(np.ascontiguousarray(data))
+        text = pa.array([whole[a:b] for a, b in zip(begin.tolist(), (begin + lengths).tolist(), strict=True)], pa.binary())
+        ids, hashes = (batch[name].take(pa.array(row)) for name in ("doc_id", "row"))
+        contexts = pa.RecordBatch.from_arrays([ids, hashes, pa.array(start), text], ["doc_id", "row", "start", "text"])
+        shard = runs >> _START_BITS + _COUNT_BITS
+        cuts = np.append(np.flatnonzero(np.diff(shard, prepend=-1)), len(shard)).tolist()
+        for first, last in zip(cuts[:-1], cuts[1:], strict=True):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, contexts.schema, options=options) as writer:
+                writer.write(contexts[first:last])
+            yield pa.RecordBatch.from_arrays([pa.array([shard[first]], pa.int32()), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["shard", "contexts"])
+
+
+def _first_owners(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Strings that a text with a smaller id has too: their text and where they start."""
     owner = np.repeat(np.arange(len(ids), dtype=np.int32), np.diff(bounds))
     order = suffix_array(data, LENGTH)
     order = order[order + LENGTH <= bounds[owner[order] + 1]]
-    new = np.ones(len(order), bool)
+    new, blocks = np.ones(len(order), bool), eight_bytes(data)
     for i in range(1, len(order), 200_000):
         part = order[i - 1 : i + 200_000]
         equal = np.ones(len(part) - 1, bool)
-        for byte in range(LENGTH):
-            own = data[part + byte]
+        for covered in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+            own = blocks[part + covered]
             equal &= own[1:] == own[:-1]
         new[i : i + len(equal)] = ~equal
     starts = np.flatnonzero(new)
     least = np.repeat(np.minimum.reduceat(ids[owner[order]], starts), np.diff(starts, append=len(order)))
     repeated = np.sort(order[ids[owner[order]] > least])
-    if not len(repeated):
-        return
-    breaks = np.flatnonzero((np.diff(repeated) > 1) | (np.diff(owner[repeated]) != 0)) + 1
-    begin, end = repeated[np.concatenate([[0], breaks])], repeated[np.concatenate([breaks, [len(repeated)]]) - 1]
-    context = owner[begin]
-    shift = offsets[context] - bounds[context]
-    yield pa.RecordBatch.from_arrays(
-        [
-            pa.array(ids[context]),
-            pa.array(table["row"].to_numpy()[context]),
-            pa.array((begin + shift).astype(np.int32)),
-            pa.array((end + shift + LENGTH).astype(np.int32)),
-        ],
-        ["doc_id", "row", "start", "stop"],
-    )
+    return owner[repeated], repeated
+
+
+def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ranges of bytes that an earlier document has, one shard after the other."""
+    filed: dict[int, list[bytes]] = {}
+    for batch in batches:
+        for shard, contexts in zip(batch["shard"].to_pylist(), batch["contexts"].to_pylist(), strict=True):
+            filed.setdefault(shard, []).append(contexts)
+    while filed:
+        _, contexts = filed.popitem()
+        yield _repeats_of(pa.concat_tables(pa.ipc.open_stream(x).read_all() for x in contexts))
+
+
+def _repeats_of(table: pa.Table) -> pa.RecordBatch:
+    """Repeats in a shard's texts, by suffix array.
+
+    Copies of a passage bring equal texts, of which only one is sorted, under
+    the smallest doc_id. In the others, all strings are repeats.
+    """
+    texts = table["text"].combine_chunks().dictionary_encode()
+    ids, rows, offsets = (table[name].to_numpy() for name in ("doc_id", "row", "start"))
+    text = texts.indices.to_numpy()
+    data, bounds = text_bytes(texts.dictionary)
+    least = np.full(len(bounds) - 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, text, ids)
+    copy = ids > least[text]
+    whole = np.flatnonzero(copy)
+
+    owner, repeated = _first_owners(data, bounds, least)
+    new = np.flatnonzero((np.diff(repeated, prepend=-2) > 1) | (np.diff(owner, prepend=-1) != 0))
+    owner, begin = owner[new], repeated[new]
+    end = repeated[np.append(new[1:], len(repeated)) - 1] if len(new) else begin
+    # Each original has the ranges of its text.
+    originals = np.flatnonzero(~copy)
+    first, last = np.searchsorted(owner, text[originals]), np.searchsorted(owner, text[originals], side="right")
+    counts = last - first
+    at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts - first, counts)
+    part = np.repeat(originals, counts)
+    shift = offsets[part] - bounds[text[part]]
+
+    context = np.concatenate([whole, part])
+    start = np.concatenate([offsets[whole], begin[at] + shift])
+    stop = np.concatenate([offsets[whole] + np.diff(bounds)[text[whole]], end[at] + shift + LENGTH])
+    arrays = ids[context], rows[context], start.astype(np.int64) << 32 | stop.astype(np.int64)
+    return pa.RecordBatch.from_arrays([*map(pa.array, arrays)], ["doc_id", "row", "range"])
 
 
 def _without(text: pa.Array, ranges: pa.Array) -> pa.Array:
     """Measures and bytes of each text without its ranges."""
     data, bounds = text_bytes(text)
+    of_row, cuts = _of_rows(ranges)
+    cuts = list(zip((cuts >> 32).tolist(), (cuts & 0xFFFFFFFF).tolist(), strict=True))
     whole, rows = data.tobytes(), []
-    for first, last, cuts in zip(bounds[:-1].tolist(), bounds[1:].tolist(), ranges.to_pylist(), strict=True):
+    for i, (first, last) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
         own, kept, at, removed, spans, end = whole[first:last], [], 0, 0, 0, -1
-        for start, stop in sorted((r["start"], r["stop"]) for r in cuts or ()):
+        for start, stop in sorted(cuts[of_row[i] : of_row[i + 1]]):
             spans += start > end
             kept.append(own[at : max(at, start)])
             removed += max(0, stop - max(at, start))
@@ -168,7 +229,7 @@ def _without(text: pa.Array, ranges: pa.Array) -> pa.Array:
 _RESULT = T.StructType([*(T.StructField(n, T.LongType()) for n in ("n_bytes", "n_removed", "n_spans")), T.StructField("kept", T.BinaryType())])
 
 
-def without_repeats(documents: DataFrame, scratch: Scratch) -> DataFrame:
+def without_repeats(documents: DataFrame) -> DataFrame:
     """For each row of ``documents`` (doc_id, text): n_bytes, n_removed, n_spans
     and ``kept``, the bytes that remain.
 
@@ -176,17 +237,17 @@ def without_repeats(documents: DataFrame, scratch: Scratch) -> DataFrame:
     nothing from each other; rows without an id are left whole. Strings never
     cross documents, and are judged on the text as it came.
     """
-    rows = documents.select("doc_id", "text").withColumn("row", F.xxhash64("text"))
+    rows = documents.select("doc_id", "text").withColumn("row", F.hash("text"))
+    # Both joins below take the texts from this one shuffle.
     numbered = rows.where("doc_id is not null and text is not null")
     total = numbered.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // SHARD_BYTES))
     filed = numbered.mapInArrow(_file_runs(shards), "shard int, runs binary").repartition(shards, "shard")
-    shared = filed.mapInArrow(_shared_runs, "doc_id long, row long, start int, count int, anchor long")
-    of_row = shared.groupBy("doc_id", "row").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("runs"))
-    contexts = numbered.join(of_row, ["doc_id", "row"])
-    cut = contexts.select("doc_id", "row", F.explode(F.arrow_udf(_contexts, _CONTEXTS)("text", "runs")).alias("context"))
-    sorted_by = cut.select("doc_id", "row", "context.*").repartition(shards, "anchor").select("doc_id", "row", "start", "text")
-    ranges = scratch.keep(sorted_by.mapInArrow(_repeats, "doc_id long, row long, start int, stop int"), "ranges")
-    removed = ranges.groupBy("doc_id", "row").agg(F.collect_list(F.struct("start", "stop")).cast(_FOUND).alias("ranges"))
-    result = rows.join(removed, ["doc_id", "row"], "left")
+    shared = filed.mapInArrow(_shared_runs, "doc_id long, row int, run long")
+    of_row = shared.groupBy("doc_id", "row").agg(F.collect_list("run").alias("runs"))
+    contexts = numbered.join(of_row, ["doc_id", "row"]).mapInArrow(_file_contexts, "shard int, contexts binary")
+    ranges = contexts.repartition(shards, "shard").mapInArrow(_repeats, "doc_id long, row int, range long")
+    removed = ranges.groupBy("doc_id", "row").agg(F.collect_list("range").alias("ranges"))
+    others = rows.where("doc_id is null or text is null").withColumn("ranges", F.lit(None).cast("array<long>"))
+    result = numbered.join(removed, ["doc_id", "row"], "left").unionByName(others)
     return result.select("doc_id", F.arrow_udf(_without, _RESULT)("text", "ranges").alias("result")).select("doc_id", "result.*")

@@ -7,6 +7,12 @@ import tempfile
 import numpy as np
 
 
+def eight_bytes(text: np.ndarray) -> np.ndarray:
+    """The number that the 8 bytes from each place on spell, first byte highest."""
+    text = np.ascontiguousarray(text)
+    return np.ndarray(max(0, len(text) - 7), ">u8", text, strides=(1,)).astype(np.uint64)
+
+
 class _Queue:
     """Suffixes in the order they arrived, kept in a file of the task.
 
@@ -46,16 +52,15 @@ def _sorted_valleys(text: np.ndarray, valleys: np.ndarray, depth: int) -> np.nda
 
     Each turn looks at the next 8 bytes of those that still agree.
     """
-    padded = np.concatenate([text, np.zeros(8, np.uint8)])
+    # Places past the end spell zero.
+    blocks = eight_bytes(np.concatenate([text, np.zeros(8, np.uint8)]))
     order, begins = np.arange(len(valleys)), np.zeros(len(valleys) + 1, bool)
     begins[[0, -1]] = True
     for covered in range(0, depth, 8):
         tied = np.flatnonzero(~(begins[:-1] & begins[1:]))
         if not len(tied):
             break
-        at, block = valleys[order[tied]] + covered, np.zeros(len(tied), np.uint64)
-        for i in range(8):
-            block = block << np.uint64(8) | padded[np.minimum(at + i, len(text))].astype(np.uint64)
+        block = blocks[np.minimum(valleys[order[tied]] + covered, len(text))]
         group = np.cumsum(begins[:-1])[tied]
         best = np.lexsort((block, group)) if covered else np.argsort(block)
         order[tied], block = order[tied][best], block[best]
