@@ -27,7 +27,7 @@ from tillstar.llm.words import mix, text_bytes
 
 LENGTH = 50
 PIECE = 16
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 #: Bytes of text for each task that sorts.
 SHARD_BYTES = 24 << 20
 
@@ -122,7 +122,7 @@ def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
 
 def _file_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of each run's strings, compressed together for each shard."""
-    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for batch in _slices(batches, 4 * SLICE_BYTES):
         data, bounds = text_bytes(batch["text"])
         rows, runs = _of_rows(batch["runs"])
