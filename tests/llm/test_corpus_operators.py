@@ -204,6 +204,26 @@ def test_toxicity_knows_insults_by_their_beginning(spark):
     assert table.where((score >= 0.5) != (F.col("toxic") == 1)).count() == 0
 
 
+def test_toxicity_knows_many_insults(spark):
+    # 150 made-up insults without a common beginning, each in five texts to learn from.
+    insults = [hashlib.sha1(str(i).encode()).hexdigest()[:9] for i in range(150)]
+    texts = [(f"{_prose(i, 15)} {'' if i % 5 else insults[i // 5 % 150]}", int(i % 5 == 0), 0) for i in range(3750)]
+    texts += [(f"{_prose(5000 + i, 15)} {insult}", 1, 99) for i, insult in enumerate(insults)]
+    table = spark.createDataFrame(texts, "text string, toxic int, part int")
+    score = toxicity.train(table.where("part < 99"))
+    # A word that is rare in toxic texts by chance may outweigh one of them.
+    assert table.where("part = 99").where(score < 0.5).count() <= 3
+
+
+def test_toxicity_weighs_a_harmless_name_beside_an_insult(spark):
+    # Made up: a third of the texts are toxic with the name and without it.
+    kinds = [("clown neighbours", 1), ("clown", 0), ("neighbours", 0), ("grumpf", 1), ("neighbours", 0), ("", 0)]
+    texts = [(f"{_prose(i, 15)} {kinds[i % 6][0]}", kinds[i % 6][1], i) for i in range(1500)]
+    table = spark.createDataFrame(texts, "text string, toxic int, i int")
+    score = toxicity.train(table.where("i < 1200"))
+    assert table.where((F.col("i") >= 1200) & ((score >= 0.5) != (F.col("toxic") == 1))).count() == 0
+
+
 def test_archives_are_read_back_whatever_the_ranges(spark):
     # The second payload holds the mark of a gzip member and a record's first line.
     pages = [(3, "http://a", "<p>x</p>"), (1, None, "<p>x</p>"), (2, "http://b\r\nX: y", "\x1f\x8b\x08 WARC/1.1\r\n\r\n"), (4, "u", None), (5, "u", ""), (6, "é", _prose(1, 20_000))]
