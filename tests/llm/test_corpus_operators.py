@@ -280,3 +280,17 @@ def test_secrets_are_told_from_checksums_by_their_neighbours(spark, documents):
     found = secrets.find(spark.createDataFrame(texts, "doc_id long, text string"), model).collect()
     assert sorted(r.doc_id for r in found) == list(range(1, 100, 2))
     assert secrets.find(documents.select("doc_id", "text"), model).count() == 0
+
+
+def test_any_value_after_a_secret_name_is_judged(spark):
+    # Made-up values; none is a real credential.
+    texts = {
+        "password: Tr0ub4dor&3xyz": "Tr0ub4dor&3xyz",
+        "key=1 db_password=hunter2, then": "hunter2",
+        "api_key=9f8e7d6c5b4a39281706": "9f8e7d6c5b4a39281706",
+        '{"secret": "correct horse!"}': "correct horse!",
+        "see build=9f8e7d6c5b4a39281706== there": "9f8e7d6c5b4a39281706==",
+    }
+    found = secrets.candidates(spark.createDataFrame([(t,) for t in texts], "text string").selectExpr("text as whole", "text")).collect()
+    assert {r.whole: r.candidate for r in found} == texts and len(found) == len(texts)
+    assert all(r.before + r.candidate + r.after == r.whole for r in found)

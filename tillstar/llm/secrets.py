@@ -17,8 +17,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: At least 12 characters in a row that keys are made of, with a digit.
-CANDIDATE = r"(?<![\w+/=.-])(?=[A-Za-z_+/=.-]{0,64}[0-9])[\w+/=.-]{12,}"
 #: Characters of text beside a candidate that count as its neighbours.
 NEARBY = 40
 #: Labelled findings that the forest learns from.
@@ -40,23 +38,31 @@ DICTIONARY = (
 SECRET_WORDS = "api.?key|auth|bearer|credential|passw|private|pwd|secret|token"
 OTHER_WORDS = "card|checksum|commit|digest|hash|id|invoice|md5|order|phone|revision|sha|tel|uuid|version"
 
+#: Whatever is assigned to a name like those of secrets: all between quotes, or
+#: all up to white space but for closing punctuation.
+_ASSIGNED = (
+    r"(?<=[=:>]\s{0,3}[\"']?)(?<=(?i:" + SECRET_WORDS + r")[\w.-]{0,20}[\"'\]]{0,2}\s{0,3}[=:]{1,2}>?\s{0,3}[\"']?)"
+    r"(?:(?<=\")[^\"\r\n]+(?=\")|(?<=')[^'\r\n]+(?=')|[^\s\"'=:>]\S*(?<![.,;\"')\]}>]))"
+)
+#: At least 12 characters in a row that keys are made of, with a digit. An equals
+#: sign ends a name before it, or pads a key.
+_KEY_LIKE = r"(?<![\w+/.-])(?=[A-Za-z_+/.-]{0,64}[0-9])[\w+/.-]{12,}(?:={1,2}(?![\w+/=]))?"
+_EITHER = f"(?:{_ASSIGNED}|{_KEY_LIKE})"
+#: A candidate; its groups are the text before and after it.
+CANDIDATE = rf"(?s)(?={_EITHER})(?<=(.{{{NEARBY}}}|\A.{{0,{NEARBY - 1}}})){_EITHER}(?=(.{{0,{NEARBY}}}))"
+
 FEATURES = ["length", "changes", "covered", "digits", "variety", "in_path", "near_secret", "near_other", "assigned"]
 
 
 def candidates(rows: DataFrame) -> DataFrame:
-    """Replace column ``text`` of ``rows`` with one row for each different
-    candidate in it: ``candidate``, and the text ``before`` and ``after`` its
-    first occurrence. Null and empty texts have none."""
+    """Replace column ``text`` of ``rows`` with one row for each place of a
+    candidate in it: ``candidate``, and the text ``before`` and ``after`` it.
+    Null and empty texts have none."""
     others = [c for c in rows.columns if c != "text"]
-    found = rows.withColumn("candidate", F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))))
-    each = found.where(F.size("candidate") > 0).withColumn("candidate", F.explode("candidate"))
-    at = F.expr("locate(candidate, text)")
-    return each.withColumns(
-        {
-            "before": F.substring("text", F.greatest(at - NEARBY, F.lit(1)), F.least(at - 1, F.lit(NEARBY))),
-            "after": F.substring("text", at + F.length("candidate"), F.lit(NEARBY)),
-        }
-    ).select(*others, "candidate", "before", "after")
+    some = rows.where(F.col("text").rlike(_EITHER))
+    parts = [F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(group)) for group in range(3)]
+    places = F.arrays_zip(*(part.alias(name) for part, name in zip(parts, ["candidate", "before", "after"], strict=True)))
+    return some.select(*others, F.inline(places).alias("candidate", "before", "after"))
 
 
 def _described(found: DataFrame) -> DataFrame:
