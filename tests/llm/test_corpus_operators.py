@@ -280,6 +280,10 @@ def test_secrets_are_told_from_checksums_by_their_neighbours(spark, documents):
     found = secrets.find(spark.createDataFrame(texts, "doc_id long, text string"), model).collect()
     assert sorted(r.doc_id for r in found) == list(range(1, 100, 2))
     assert secrets.find(documents.select("doc_id", "text"), model).count() == 0
+    # The same value is judged at each of its places and reported once, for the worst.
+    twice = [(1, f"commit {value[250]} {'and so on ' * 9} token = {value[250]} {'and so on ' * 9} commit {value[250]}")]
+    (row,) = secrets.find(spark.createDataFrame(twice, "doc_id long, text string"), model).collect()
+    assert (row.doc_id, row.candidate) == (1, value[250]) and row.before.endswith("token = ") and row.after.startswith(" and so on")
 
 
 def test_any_value_after_a_secret_name_is_judged(spark):

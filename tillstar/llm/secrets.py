@@ -100,8 +100,12 @@ def train(labelled: DataFrame) -> PipelineModel:
 
 def find(rows: DataFrame, model: PipelineModel) -> DataFrame:
     """Candidates of ``rows`` that the forest takes for secrets, with their
-    ``score``. Other columns of ``rows`` are carried along; they must not share
-    names with the features."""
-    scored = model.transform(_described(candidates(rows)))
-    kept = [c for c in rows.columns if c != "text"] + ["candidate", "before", "after"]
-    return scored.select(*kept, vector_to_array("probability")[1].alias("score")).where("score >= 0.5")
+    ``score``. A value that a text has in several places is judged at each and
+    returned once, with its highest score. Other columns of ``rows`` are carried
+    along; they must not share names with the features."""
+    others = [c for c in rows.columns if c != "text"]
+    one = rows.select(F.struct(F.monotonically_increasing_id().alias("row"), *others).alias("of"), "text")
+    scored = model.transform(_described(candidates(one)))
+    secret = scored.withColumn("score", vector_to_array("probability")[1]).where("score >= 0.5")
+    best = secret.groupBy(F.col("of.row"), "candidate").agg(F.any_value("of").alias("of"), F.max(F.struct("score", "before", "after")).alias("best"))
+    return best.select(*(F.col("of")[c].alias(c) for c in others), "candidate", "best.before", "best.after", "best.score")
