@@ -7,7 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import decontaminate, language, mixing, near_duplicates, quality, repeated_text, token_files, toxicity, warc
+from tillstar.llm import (
+    decontaminate,
+    language,
+    lexical_search,
+    mixing,
+    near_duplicates,
+    quality,
+    recompression,
+    repeated_text,
+    token_files,
+    toxicity,
+    warc,
+)
 from tillstar.scratch import Scratch
 
 #: Closes every document in token files.
@@ -91,3 +103,14 @@ def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document without the text of earlier ones."""
     kept = repeated_text.without_repeats(_table(spark, folder, "documents"))
     return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def text_without_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without passages of earlier ones."""
+    kept = recompression.without_repeats(_table(spark, folder, "documents"))
+    return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents closest to each benchmark item by their words."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

@@ -56,18 +56,35 @@ def mix(rows: DataFrame, scratch: Scratch, seed: int = 7) -> DataFrame:
     ``document``; ``text`` is dropped. Sources are taken by code point, null
     last, with the weights 3, 1, 2 in turn. The list of sources, one row each,
     is the only thing that the driver gathers. Keys depend on ids, texts and
-    seed alone, so a rerun takes the same documents; repeated rows tie and are
-    taken in any order. Documents without words take nothing.
+    seed alone, so a rerun takes the same documents. Repeated rows have equal
+    keys; where the target falls among them, about the right share is taken.
+    Documents without words take nothing.
 
-    No source is sorted as a whole: word counts per range of keys show which
-    range the target falls in, and only that range is put in order.
+    Documents are neither moved nor sorted. Word counts per range of keys show
+    which range a source's target falls in, the keys of that range show where,
+    and each document then compares its own key with that limit.
     """
     drawn = (F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 52)) + 0.5) / F.lit(float(1 << 52))
-    keyed = rows.withColumns(
-        {"size": word_count("text"), "_key": F.pow(drawn, 1 / quality_weight("text")), "_row": F.monotonically_increasing_id()}
-    )
-    keyed = scratch.keep(keyed.drop("text").withColumn("_range", F.floor((1 - F.col("_key")) * KEY_RANGES)), "keyed")
-    ranges = keyed.groupBy("source", "_range").agg(F.sum("size").alias("words"))
+    key = F.pow(drawn, 1 / quality_weight("text"))
+    measured = {"size": word_count("text"), "_key": key, "_range": F.floor((1 - F.col("_key")) * KEY_RANGES)}
+    keyed = rows
+    for name, value in measured.items():
+        keyed = keyed.withColumn(name, value)
+    limits = F.broadcast(_limits(scratch.keep(keyed.select("source", "size", "_key", "_range"), "keys"), scratch))
+    # Rows of one key are told apart by where they lie, which stays the same when a task is run again.
+    lot = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(1 << 20)) / F.lit(float(1 << 20))
+    at_limit = (F.col("_key") == F.col("last_key")) & (F.col("_lot") < F.col("share"))
+    within = (F.col("_range") < F.col("last_range")) | (F.col("_range") == F.col("last_range")) & ((F.col("_key") > F.col("last_key")) | at_limit)
+    dealt = keyed.withColumn("_lot", lot).join(limits, F.col("source").eqNullSafe(F.col("_source")))
+    copies = F.col("epochs") + within.cast("int")
+    results = [c for c in rows.columns if c != "text"] + ["size", "source_size", "target", "copies"]
+    return dealt.withColumn("copies", copies).select(results).withColumn("taken", F.col("size") * F.col("copies"))
+
+
+def _limits(keyed: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each source its size, target and full epochs, and the last key that the
+    rest of the target takes, with the share of the rows that have it."""
+    ranges = scratch.keep(keyed.groupBy("source", "_range").agg(F.sum("size").alias("words")), "ranges")
     by_source = ranges.groupBy("source").agg(F.sum("words").alias("words")).collect()
     by_source.sort(key=lambda row: (row.source is None, row.source or ""))
     sizes = [row.words for row in by_source]
@@ -76,25 +93,30 @@ def mix(rows: DataFrame, scratch: Scratch, seed: int = 7) -> DataFrame:
         (row.source, size, target, int(target // size) if size else 0)
         for row, size, target in zip(by_source, sizes, targets(sizes, weights), strict=True)
     ]
-    schema = "_source string, source_size long, target double, epochs int"
-    planned = rows.sparkSession.createDataFrame(plan, schema)
+    planned = keyed.sparkSession.createDataFrame(plan, "_source string, source_size long, target double, epochs int")
+    planned = planned.withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
+
     of_source = F.col("source").eqNullSafe(F.col("_source"))
-    before = Window.partitionBy("source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    placed = (
-        ranges.withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0)))
-        .join(F.broadcast(planned), of_source)
-        .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
-        .select(F.col("source").alias("_source"), F.col("_range").alias("_of"), "words", "before", "source_size", "target", "epochs", "rest")
-    )
-    whole = F.col("before") + F.col("words") <= F.col("rest")
-    cut = (F.col("before") < F.col("rest")) & ~whole
-    dealt = keyed.join(placed, of_source & (F.col("_range") == F.col("_of")))
-    within = Window.partitionBy("source", "_range").orderBy(F.desc("_key"), "_row").rowsBetween(Window.unboundedPreceding, 0)
-    middle = F.col("before") + F.sum("size").over(within) - F.col("size") / 2
-    results = [c for c in rows.columns if c != "text"] + ["size", "source_size", "target", "copies"]
-    sorted_out = dealt.where(~cut).withColumn("copies", F.col("epochs") + F.when(whole, 1).otherwise(0)).select(results)
-    in_order = dealt.where(cut).withColumn("copies", F.col("epochs") + F.when(middle <= F.col("rest"), 1).otherwise(0)).select(results)
-    return sorted_out.unionByName(in_order).withColumn("taken", F.col("size") * F.col("copies"))
+    earlier = Window.partitionBy("source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    placed = ranges.withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0))).join(F.broadcast(planned), of_source)
+    cut = placed.where("before <= rest and rest < before + words").select("_source", F.col("_range").alias("last_range"), "before", "rest")
+    same_key = keyed.join(F.broadcast(cut), of_source & (F.col("_range") == F.col("last_range"))).groupBy("_source", "_key", "before", "rest")
+    higher = Window.partitionBy("_source").orderBy(F.desc("_key")).rowsBetween(Window.unboundedPreceding, -1)
+    left = F.col("rest") - F.col("before") - F.coalesce(F.sum("words").over(higher), F.lit(0))
+    single = (F.col("words") / 2 <= F.col("left")).cast("double")
+    share = F.when((F.col("rows") == 1) | (F.col("words") == 0), single).otherwise(F.col("left") / F.col("words"))
+    reached = same_key.agg(F.sum("size").alias("words"), F.count("*").alias("rows")).withColumn("left", left).withColumn("share", share)
+    last = reached.where("share > 0").groupBy("_source").agg(F.min(F.struct("_key", "share")).alias("last"))
+    limits = _joined(_joined(planned, cut.select("_source", "last_range")), last)
+    # Keys are at most 1, so that none passes a last key of 2.
+    named = {"last_range": F.coalesce("last_range", F.lit(-1)), "last_key": F.coalesce("last._key", F.lit(2.0)), "share": F.coalesce("last.share", F.lit(0.0))}
+    return scratch.keep(limits.withColumns(named).drop("last", "rest"), "limits")
+
+
+def _joined(limits: DataFrame, more: DataFrame) -> DataFrame:
+    """Add columns to the one row of each source, also to that without a name."""
+    more = more.withColumnRenamed("_source", "_same")
+    return limits.join(F.broadcast(more), F.col("_source").eqNullSafe(F.col("_same")), "left").drop("_same")
 
 
 def mixed(documents: DataFrame, scratch: Scratch) -> DataFrame:

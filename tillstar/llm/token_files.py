@@ -11,6 +11,7 @@ A dataset is a folder with three files per partition and a manifest:
 
 from __future__ import annotations
 
+import os
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -40,6 +41,8 @@ class _Encoder:
     """
 
     def __init__(self, model: str, end_id: int):
+        # Spark runs a task for each core, so the tokenizer's own threads only take memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.end_id = Tokenizer.from_str(model), end_id
         self._forget()
 

@@ -38,10 +38,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=4)
-def _powers(base: int, bits: int) -> np.ndarray:
-    """The first 2**bits powers modulo 2**64."""
-    powers = np.full(1 << bits, base, dtype=np.uint64)
+#: Bytes that are hashed at once, which bounds the memory for long texts.
+_PIECE = 1 << 18
+
+
+@lru_cache(maxsize=2)
+def _powers(base: int) -> np.ndarray:
+    """The first powers modulo 2**64, one for each byte of a piece."""
+    powers = np.full(_PIECE, base, dtype=np.uint64)
     powers[0] = 1
     return np.cumprod(powers, dtype=np.uint64)
 
@@ -74,30 +78,64 @@ def hashed_words(
     n, first = len(bounds) - 1, 0
     while first < n:
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + slice_bytes, side="right")) - 1)
-        bits = max(16, int(bounds[last] - bounds[first]).bit_length())
-        power, inverse = _powers(_BASE, bits), _powers(_INVERSE, bits)
         part, edges = data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
-        yield Words(first, *_hash_slice(part, edges, power, inverse, _IS_MARK if marks_split else _IS_SPACE, beginnings))
+        starts, stops = word_places(part, edges, marks_split)
+        hashes = hash_words(_LOWER, part, starts, stops, beginnings)
+        yield Words(first, hashes.ravel(), np.searchsorted(starts, edges) * hashes.shape[1])
         first = last
 
 
-def _hash_slice(
-    part: np.ndarray, edges: np.ndarray, power: np.ndarray, inverse: np.ndarray, breaks: np.ndarray, beginnings: tuple[int, ...]
-) -> tuple:
-    inside = np.zeros(len(part) + 2, dtype=bool)
-    np.logical_not(breaks[part], out=inside[1:-1])
+def word_places(data: np.ndarray, edges: np.ndarray, marks_split: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and stop in texts that lie end to end, with ``edges``
+    between them."""
+    inside = np.zeros(len(data) + 2, dtype=bool)
+    np.logical_not((_IS_MARK if marks_split else _IS_SPACE)[data], out=inside[1:-1])
     begins = inside[1:] & ~inside[:-1]
     ends = inside[:-1] & ~inside[1:]
     # Words also begin and end where documents do.
     edge = np.unique(edges)
     met = edge[inside[edge] & inside[edge + 1]]
     begins[met] = ends[met] = True
-    starts, stops = np.flatnonzero(begins), np.flatnonzero(ends)
-    sums = np.zeros(len(part) + 1, dtype=np.uint64)
-    np.cumsum((_LOWER[part].astype(np.uint64) + np.uint64(1)) * power[: len(part)], out=sums[1:])
-    stops = np.stack([stops, *(np.minimum(stops, starts + length) for length in beginnings)], axis=1)
-    hashes = mix((sums[stops] - sums[starts, None]) * inverse[starts, None])
-    return hashes.ravel(), np.searchsorted(starts, edges) * stops.shape[1]
+    return np.flatnonzero(begins), np.flatnonzero(ends)
+
+
+def hash_words(
+    letters: np.ndarray | None, data: np.ndarray, starts: np.ndarray, stops: np.ndarray, beginnings: tuple[int, ...] = ()
+) -> np.ndarray:
+    """A row for each word: its hash, then those of its ``beginnings``.
+
+    ``letters`` replaces each byte before it is hashed; None keeps all as they
+    are. Words are taken in pieces of the text, a longer word by itself.
+    """
+    hashes = np.empty((len(starts), 1 + len(beginnings)), np.uint64)
+    power, inverse = _powers(_BASE), _powers(_INVERSE)
+    first = 0
+    while first < len(starts):
+        origin = starts[first]
+        last = int(np.searchsorted(stops, origin + _PIECE - 1, side="right"))
+        if last == first:
+            ends = [stops[first], *(min(stops[first], origin + length) for length in beginnings)]
+            hashes[first] = [_hash_long(letters, data[origin:end]) for end in ends]
+            first += 1
+            continue
+        part = data[origin : stops[last - 1]]
+        values = (part if letters is None else letters[part]).astype(np.uint64)
+        sums = np.zeros(len(part) + 1, dtype=np.uint64)
+        np.cumsum((values + np.uint64(1)) * power[: len(part)], out=sums[1:])
+        start, stop = starts[first:last] - origin, stops[first:last] - origin
+        stop = np.stack([stop, *(np.minimum(stop, start + length) for length in beginnings)], axis=1)
+        hashes[first:last] = (sums[stop] - sums[start, None]) * inverse[start, None]
+        first = last
+    return mix(hashes)
+
+
+def _hash_long(letters: np.ndarray | None, word: np.ndarray) -> np.uint64:
+    total = 0
+    for at in range(0, len(word), _PIECE):
+        part = word[at : at + _PIECE]
+        values = (part if letters is None else letters[part]).astype(np.uint64) + np.uint64(1)
+        total += int((values * _powers(_BASE)[: len(part)]).sum(dtype=np.uint64)) * pow(_BASE, at, 1 << 64)
+    return np.uint64(total % (1 << 64))
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
