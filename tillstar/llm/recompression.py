@@ -24,14 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.llm.parts import ANSWER, QUESTION, answered, answers_of, in_parts, least_owners, question
 from tillstar.llm.words import hash_words, mix, text_bytes, word_places
 
 WINDOW = 13
 #: Turns of pairing. A symbol then stands for three words on average, and nearly
 #: all windows determine one.
 PAIRINGS = 4
-#: Bytes of text in a part, and asked for in one task.
-PART_BYTES = 8 << 20
 #: Words that are compressed at a time.
 _PIECE = 1 << 18
 
@@ -120,7 +119,7 @@ class _Part:
             held = has_windows[owner]
             names.append(inner[held])
             owners.append(self.ids[owner[held]])
-        return _least_owners(np.concatenate([*names, np.empty(0, np.uint64)]), np.concatenate([*owners, np.empty(0, np.int64)]))[:3]
+        return least_owners(np.concatenate([*names, np.empty(0, np.uint64)]), np.concatenate([*owners, np.empty(0, np.int64)]))[:3]
 
     def shared_windows(self, names: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Windows that determine none but ``shared`` symbols, and a hash of each."""
@@ -138,81 +137,16 @@ class _Part:
         return at, mix(hashes)
 
 
-def _least_owners(names: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct names in order, the least id of each, whether it has several
-    ids, and for each given name its place among them."""
-    distinct, place = np.unique(names, return_inverse=True)
-    least = np.full(len(distinct), np.iinfo(np.int64).max)
-    most = np.full(len(distinct), np.iinfo(np.int64).min)
-    np.minimum.at(least, place, ids)
-    np.maximum.at(most, place, ids)
-    return distinct, least, least < most, place
-
-
 def _among(names: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     if not len(ordered):
         return np.zeros(len(names), bool)
     return ordered[np.minimum(np.searchsorted(ordered, names), len(ordered) - 1)] == names
 
 
-def _question(part: int, turn: int, shards: int, names: np.ndarray, ids: np.ndarray) -> pa.Table:
-    """Names and their least doc_ids, in a row for each shard. Ids are kept byte
-    column by byte column, which compresses better."""
-    shard = (names % np.uint64(shards)).astype(np.int32)
-    order = np.argsort(shard, kind="stable")
-    cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-    full = np.flatnonzero(np.diff(cuts))
-    own = [order[cuts[i] : cuts[i + 1]] for i in full]
-    columns = {
-        "shard": pa.array(full, pa.int32()),
-        "part": pa.array([part] * len(own), pa.int32()),
-        "turn": pa.array([turn] * len(own), pa.int32()),
-        "names": pa.array([names[x].tobytes() for x in own], pa.binary()),
-        "ids": pa.array([ids[x].view(np.uint8).reshape(-1, 8).T.tobytes() for x in own], pa.binary()),
-    }
-    return pa.table(columns)
-
-
-_QUESTION = "shard int, part int, turn int, names binary, ids binary"
-_ANSWER = "shard int, part int, turn int, bits binary"
-
-
-def _answers(asked: pa.Table) -> pa.Table:
-    """For each name that a part asks for: in the first turn whether another part
-    has it, in the second whether one has it in a document with a smaller id."""
-    blobs = asked["names"].to_pylist()
-    names = np.frombuffer(b"".join(blobs), np.uint64)
-    sizes = [len(x) // 8 for x in blobs]
-    distinct, place, holders = np.unique(names, return_inverse=True, return_counts=True)
-    if asked["turn"][0].as_py() == 0:
-        yes = holders[place] > 1
-    else:
-        own = [np.frombuffer(x, np.uint8).reshape(8, -1).T for x in asked["ids"].to_pylist()]
-        ids = np.ascontiguousarray(np.concatenate(own)).view(np.int64).ravel()
-        least = np.full(len(distinct), np.iinfo(np.int64).max)
-        np.minimum.at(least, place, ids)
-        yes = ids > least[place]
-    bits = [np.packbits(x).tobytes() for x in np.split(yes, np.cumsum(sizes)[:-1])]
-    return asked.select(["shard", "part", "turn"]).append_column("bits", pa.array(bits, pa.binary()))
-
-
-def _answered(answers: pa.Table, turn: int, shards: int, names: np.ndarray) -> np.ndarray:
-    """The bit of each name, from the answers of all shards."""
-    shard = (names % np.uint64(shards)).astype(np.int32)
-    order = np.argsort(shard, kind="stable")
-    sizes = np.bincount(shard, minlength=shards)
-    own = sorted((row["shard"], row["bits"]) for row in answers.to_pylist() if row["turn"] == turn)
-    bits = [np.unpackbits(np.frombuffer(blob, np.uint8), count=sizes[s]) for s, blob in own]
-    yes = np.zeros(len(names), bool)
-    if bits:
-        yes[order] = np.concatenate(bits)
-    return yes
-
-
 def _ask_for_symbols(shards: int):
     def ask(documents: pa.Table) -> pa.Table:
         names, least, _ = _Part(documents).asked()
-        return _question(documents["part"][0].as_py(), 0, shards, names, least)
+        return question(documents["part"][0].as_py(), 0, shards, names, least)
 
     return ask
 
@@ -221,15 +155,15 @@ def _windows(part: _Part, answers: pa.Table, shards: int) -> tuple[np.ndarray, .
     """Windows that may be repeats, the distinct ones with the least doc_id of
     each, and the place of each window among them."""
     names, _, shared = part.asked()
-    at, hashes = part.shared_windows(names, shared | _answered(answers, 0, shards, names))
-    distinct, least, _, place = _least_owners(hashes, part.ids[part.owner[at]])
+    at, hashes = part.shared_windows(names, shared | answered(answers, 0, shards, names))
+    distinct, least, _, place = least_owners(hashes, part.ids[part.owner[at]])
     return at, distinct, least, place
 
 
 def _ask_for_windows(shards: int):
     def ask(documents: pa.Table, answers: pa.Table) -> pa.Table:
         _, distinct, least, _ = _windows(_Part(documents), answers, shards)
-        return _question(documents["part"][0].as_py(), 1, shards, distinct, least)
+        return question(documents["part"][0].as_py(), 1, shards, distinct, least)
 
     return ask
 
@@ -253,7 +187,7 @@ def _remove(shards: int):
     def remove(documents: pa.Table, answers: pa.Table) -> pa.Table:
         part = _Part(documents)
         at, distinct, least, place = _windows(part, answers, shards)
-        earlier = _answered(answers, 1, shards, distinct)
+        earlier = answered(answers, 1, shards, distinct)
         repeated = at[earlier[place] | (part.ids[part.owner[at]] > least[place])]
         change = np.zeros(len(part.words) + 1, np.int32)
         change[repeated] += 1
@@ -285,16 +219,11 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     doc_id take nothing from each other; rows without an id neither give nor
     lose words. Other columns are left out.
     """
-    spark = documents.sparkSession
-    total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // PART_BYTES))
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int")
-    numbered = documents.where("doc_id is not null").select(part.alias("part"), F.col("doc_id").cast("long"), "text").repartition(n, "part")
-    parts = numbered.groupBy("part")
-    symbols = parts.applyInArrow(_ask_for_symbols(n), _QUESTION)
-    shared = symbols.groupBy("shard").applyInArrow(_answers, _ANSWER)
-    windows = parts.cogroup(shared.groupBy("part")).applyInArrow(_ask_for_windows(n), _QUESTION)
-    answers = shared.unionByName(windows.groupBy("shard").applyInArrow(_answers, _ANSWER))
+    parts, n = in_parts(documents)
+    symbols = parts.applyInArrow(_ask_for_symbols(n), QUESTION)
+    shared = symbols.groupBy("shard").applyInArrow(answers_of, ANSWER)
+    windows = parts.cogroup(shared.groupBy("part")).applyInArrow(_ask_for_windows(n), QUESTION)
+    answers = shared.unionByName(windows.groupBy("shard").applyInArrow(answers_of, ANSWER))
     schema = "doc_id long, n_words long, n_removed long, kept string"
     removed = parts.cogroup(answers.groupBy("part")).applyInArrow(_remove(n), schema)
     nameless = documents.where("doc_id is null").select(F.col("doc_id").cast("long"), "text")

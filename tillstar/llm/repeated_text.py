@@ -7,9 +7,11 @@ them side by side:
 1. Each string is filed under the least hash of the 16-byte pieces in it, its
    anchor. Neighbouring strings share anchors, so a text has few of them, and
    equal strings always have the same.
-2. Anchors that only one document has are dropped. Around the others, the text
-   goes to the shard of the anchor and is sorted there by induction.
-3. What is found comes back to its document as ranges of bytes.
+2. Anchors that only one document has are dropped. Around the others, each part
+   of the documents sends every distinct piece of text once, with the least
+   doc_id that has it there, to the shard of the anchor, where it is sorted by
+   induction.
+3. Ranges of repeated bytes come back to the part, which knows its own copies.
 """
 
 from __future__ import annotations
@@ -20,128 +22,99 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from tillstar.llm.parts import ANSWER, QUESTION, answered, answers_of, in_parts, least_owners, question
 from tillstar.llm.suffixes import eight_bytes, suffix_array
 from tillstar.llm.words import mix, text_bytes
 
 LENGTH = 50
 PIECE = 16
-SLICE_BYTES = 1 << 19
-#: Bytes of text for each task that sorts.
-SHARD_BYTES = 24 << 20
-
-#: Runs are kept small, since there are many: anchors are shortened to what
-#: tells them apart within a shard. Two that then look equal cost some sorting,
-#: but change no result.
-_RUN = np.dtype([("anchor", "<u4"), ("doc_id", "<i8"), ("row", "<i4"), ("start", "<i4"), ("count", "u1")])
 #: Strings of one run at most.
 LONGEST_RUN = 250
-#: A run on its way back to its document is one number: shard, start, count.
-_START_BITS, _COUNT_BITS = 31, 8
-
-
-def _runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Document, start, count and anchor of each run of strings that share one."""
-    if len(data) < LENGTH:
-        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),)
-    blocks = eight_bytes(data)
-    least, width = mix(blocks[:-8] * np.uint64(0x9E3779B97F4A7C15) + blocks[8:]), 1
-    while width < LENGTH - PIECE + 1:
-        step = min(width, LENGTH - PIECE + 1 - width)
-        least, width = np.minimum(least[:-step], least[step:]), width + step
-    lengths = np.maximum(np.diff(bounds) - LENGTH + 1, 0)
-    document = np.repeat(np.arange(len(lengths)), lengths)
-    at = np.arange(len(document)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    anchor = least[bounds[document] + at]
-    # Long runs, as in a row of equal bytes, are cut.
-    new = np.flatnonzero((np.diff(anchor, prepend=~anchor[:1]) != 0) | (at % LONGEST_RUN == 0)) if len(anchor) else at
-    return document[new], at[new], np.diff(new, append=len(anchor)), anchor[new]
-
-
-def _packed(runs: np.ndarray) -> bytes:
-    """Runs byte column by byte column, which compresses better."""
-    return runs.view(np.uint8).reshape(-1, _RUN.itemsize).T.tobytes()
-
-
-def _unpacked(blob: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(blob, np.uint8).reshape(_RUN.itemsize, -1).T).view(_RUN).ravel()
-
-
-def _file_runs(shards: int):
-    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches, SLICE_BYTES):
-            document, start, count, anchor = _runs(*text_bytes(batch["text"]))
-            runs = np.empty(len(anchor), _RUN)
-            runs["anchor"], runs["start"], runs["count"] = anchor // np.uint64(shards) & np.uint64(0xFFFFFFFF), start, count
-            runs["doc_id"], runs["row"] = batch["doc_id"].to_numpy()[document], batch["row"].to_numpy()[document]
-            shard = (anchor % np.uint64(shards)).astype(np.int64)
-            order = np.argsort(shard, kind="stable")
-            cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-            full = np.flatnonzero(np.diff(cuts))
-            blobs = [_packed(runs[order[cuts[i] : cuts[i + 1]]]) for i in full]
-            yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array(blobs, pa.binary())], ["shard", "runs"])
-
-    return file
-
-
-def _shared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs whose anchor more than one document has."""
-    filed = [(shard, _unpacked(blob)) for b in batches for shard, blob in zip(b["shard"].to_pylist(), b["runs"].to_pylist(), strict=True)]
-    # A task may have several shards.
-    for shard in sorted({shard for shard, _ in filed}):
-        runs = np.concatenate([own for other, own in filed if other == shard])
-        runs = runs[np.argsort(runs["anchor"])]
-        starts = np.flatnonzero(np.diff(runs["anchor"], prepend=~runs["anchor"][:1]))
-        sizes = np.diff(starts, append=len(runs))
-        shared = np.minimum.reduceat(runs["doc_id"], starts) < np.maximum.reduceat(runs["doc_id"], starts)
-        runs = runs[np.repeat(shared, sizes)]
-        for i in range(0, len(runs), 100_000):
-            part = runs[i : i + 100_000]
-            run = (shard << _START_BITS | part["start"].astype(np.int64)) << _COUNT_BITS | part["count"]
-            arrays = part["doc_id"].astype(np.int64), part["row"].astype(np.int32), run
-            yield pa.RecordBatch.from_arrays([*map(pa.array, arrays)], ["doc_id", "row", "run"])
-
-
-def _of_rows(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Where each row's numbers begin (one more entry than rows), and all numbers."""
-    lengths = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-    return np.concatenate([[0], np.cumsum(lengths)]), lists.flatten().to_numpy()
-
-
-def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Rows with about ``size`` bytes of text at a time; a longer text comes alone."""
-    for batch in batches:
-        _, bounds = text_bytes(batch["text"])
-        first = 0
-        while first < len(batch):
-            last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, side="right")) - 1)
-            yield batch.slice(first, last - first)
-            first = last
-
-
-def _file_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of each run's strings, compressed together for each shard."""
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    for batch in _slices(batches, 4 * SLICE_BYTES):
-        data, bounds = text_bytes(batch["text"])
-        rows, runs = _of_rows(batch["runs"])
-        row = np.repeat(np.arange(len(batch)), np.diff(rows))
-        order = np.argsort(runs, kind="stable")
-        row, runs = row[order], runs[order]
-        start = runs >> _COUNT_BITS & (1 << _START_BITS) - 1
-        begin, lengths = bounds[row] + start, (runs & (1 << _COUNT_BITS) - 1) + LENGTH - 1
-        whole = memoryview(np.ascontiguousarray(data))
-        text = pa.array([whole[a:b] for a, b in zip(begin.tolist(), (begin + lengths).tolist(), strict=True)], pa.binary())
-        ids, hashes = (batch[name].take(pa.array(row)) for name in ("doc_id", "row"))
-        contexts = pa.RecordBatch.from_arrays([ids, hashes, pa.array(start), text], ["doc_id", "row", "start", "text"])
-        shard = runs >> _START_BITS + _COUNT_BITS
-        cuts = np.append(np.flatnonzero(np.diff(shard, prepend=-1)), len(shard)).tolist()
-        for first, last in zip(cuts[:-1], cuts[1:], strict=True):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, contexts.schema, options=options) as writer:
-                writer.write(contexts[first:last])
-            yield pa.RecordBatch.from_arrays([pa.array([shard[first]], pa.int32()), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["shard", "contexts"])
+#: Bytes whose anchors are found at a time.
+_SLICE = 1 << 19
+
+
+class _Part:
+    """The documents of a part, by doc_id, their bytes end to end, and runs:
+    neighbouring strings of one document that share an anchor."""
+
+    def __init__(self, table: pa.Table):
+        self.table = table = table.sort_by("doc_id")
+        self.ids = table["doc_id"].to_numpy()
+        self.data, self.bounds = text_bytes(table["text"])
+        runs = [self._runs(first) for first in range(0, max(1, len(self.data)), _SLICE)]
+        self.start, self.count, self.anchor = map(np.concatenate, zip(*runs, strict=True))
+        self.owner = np.searchsorted(self.bounds, self.start, side="right") - 1
+
+    def _runs(self, first: int) -> tuple[np.ndarray, ...]:
+        """Start, number of strings and anchor of the runs that begin in one slice."""
+        part = self.data[first : first + _SLICE + LENGTH - 1]
+        if len(part) < LENGTH:
+            return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
+        blocks = eight_bytes(part)
+        least, width = mix(blocks[:-8] * np.uint64(0x9E3779B97F4A7C15) + blocks[8:]), 1
+        while width < LENGTH - PIECE + 1:
+            step = min(width, LENGTH - PIECE + 1 - width)
+            least, width = np.minimum(least[:-step], least[step:]), width + step
+        edges = np.unique(np.clip(self.bounds - first, 0, len(least)))
+        new = np.diff(least, prepend=~least[:1]) != 0
+        # Runs end with documents. Long ones, as in a row of equal bytes, are cut.
+        new[edges[edges < len(least)]] = True
+        new[::LONGEST_RUN] = True
+        starts = np.flatnonzero(new)
+        stops = np.append(starts[1:], len(least))
+        # The last strings of a document would reach into the next one.
+        ends = self.bounds[np.searchsorted(self.bounds, starts + first, side="right")] - first - LENGTH + 1
+        count = np.minimum(stops, ends) - starts
+        return starts[count > 0] + first, count[count > 0], least[starts[count > 0]]
+
+    def shared(self, answers: pa.Table, shards: int) -> tuple[np.ndarray, ...]:
+        """Runs whose anchor other documents have too, by shard, the distinct
+        texts of each shard, and which of them each run is."""
+        names, _, here, place = least_owners(self.anchor, self.ids[self.owner])
+        runs = np.flatnonzero((here | answered(answers, 0, shards, names))[place])
+        shard = (self.anchor[runs] % np.uint64(shards)).astype(np.int64)
+        order = np.argsort(shard, kind="stable")
+        return runs[order], np.searchsorted(shard[order], np.arange(shards + 1))
+
+    def texts(self, runs: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
+        """Distinct texts of ``runs``, the least doc_id of each, and which one each run has."""
+        whole, begin = memoryview(np.ascontiguousarray(self.data)), self.start[runs]
+        end = begin + self.count[runs] + LENGTH - 1
+        texts = pa.array([whole[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)], pa.binary()).dictionary_encode()
+        which, least = texts.indices.to_numpy(), np.full(len(texts.dictionary), np.iinfo(np.int64).max)
+        np.minimum.at(least, which, self.ids[self.owner[runs]])
+        return texts.dictionary, least, which
+
+
+def _ask_for_anchors(shards: int):
+    def ask(documents: pa.Table) -> pa.Table:
+        part = _Part(documents)
+        names, least, _, _ = least_owners(part.anchor, part.ids[part.owner])
+        return question(documents["part"][0].as_py(), 0, shards, names, least)
+
+    return ask
+
+
+_TEXTS = "shard int, part int, texts binary"
+
+
+def _send_texts(shards: int):
+    def send(documents: pa.Table, answers: pa.Table) -> pa.Table:
+        part, rows, options = _Part(documents), [], pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        runs, cuts = part.shared(answers, shards)
+        for shard in np.flatnonzero(np.diff(cuts)).tolist():
+            texts, least, _ = part.texts(runs[cuts[shard] : cuts[shard + 1]])
+            sink, table = pa.BufferOutputStream(), pa.table({"text": texts, "least": least})
+            with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
+                writer.write(table)
+            rows.append((shard, documents["part"][0].as_py(), sink.getvalue().to_pybytes()))
+        columns = zip(*rows, strict=True) if rows else ([], [], [])
+        types = pa.int32(), pa.int32(), pa.binary()
+        return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["shard", "part", "texts"])
+
+    return send
 
 
 def _first_owners(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -163,70 +136,87 @@ def _first_owners(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray) -> tupl
     return owner[repeated], repeated
 
 
-def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ranges of bytes that an earlier document has, one shard after the other."""
-    filed: dict[int, list[bytes]] = {}
-    for batch in batches:
-        for shard, contexts in zip(batch["shard"].to_pylist(), batch["contexts"].to_pylist(), strict=True):
-            filed.setdefault(shard, []).append(contexts)
-    while filed:
-        _, contexts = filed.popitem()
-        yield _repeats_of(pa.concat_tables(pa.ipc.open_stream(x).read_all() for x in contexts))
-
-
-def _repeats_of(table: pa.Table) -> pa.RecordBatch:
-    """Repeats in a shard's texts, by suffix array.
+def _repeats(sent: pa.Table) -> pa.Table:
+    """Ranges of each text that an earlier document has, for all parts of a shard.
 
-    Copies of a passage bring equal texts, of which only one is sorted, under
-    the smallest doc_id. In the others, all strings are repeats.
+    Parts may send the same text. It is sorted once, under the smallest doc_id;
+    for the other parts, all of it is a repeat.
     """
-    texts = table["text"].combine_chunks().dictionary_encode()
-    ids, rows, offsets = (table[name].to_numpy() for name in ("doc_id", "row", "start"))
+    tables = [pa.ipc.open_stream(blob).read_all() for blob in sent["texts"].to_pylist()]
+    every = pa.concat_tables(tables)
+    texts, ids = every["text"].combine_chunks().dictionary_encode(), every["least"].to_numpy()
     text = texts.indices.to_numpy()
     data, bounds = text_bytes(texts.dictionary)
     least = np.full(len(bounds) - 1, np.iinfo(np.int64).max)
     np.minimum.at(least, text, ids)
-    copy = ids > least[text]
-    whole = np.flatnonzero(copy)
-
     owner, repeated = _first_owners(data, bounds, least)
     new = np.flatnonzero((np.diff(repeated, prepend=-2) > 1) | (np.diff(owner, prepend=-1) != 0))
-    owner, begin = owner[new], repeated[new]
-    end = repeated[np.append(new[1:], len(repeated)) - 1] if len(new) else begin
-    # Each original has the ranges of its text.
-    originals = np.flatnonzero(~copy)
-    first, last = np.searchsorted(owner, text[originals]), np.searchsorted(owner, text[originals], side="right")
-    counts = last - first
-    at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts - first, counts)
-    part = np.repeat(originals, counts)
-    shift = offsets[part] - bounds[text[part]]
-
-    context = np.concatenate([whole, part])
-    start = np.concatenate([offsets[whole], begin[at] + shift])
-    stop = np.concatenate([offsets[whole] + np.diff(bounds)[text[whole]], end[at] + shift + LENGTH])
-    arrays = ids[context], rows[context], start.astype(np.int64) << 32 | stop.astype(np.int64)
-    return pa.RecordBatch.from_arrays([*map(pa.array, arrays)], ["doc_id", "row", "range"])
-
-
-def _without(text: pa.Array, ranges: pa.Array) -> pa.Array:
-    """Measures and bytes of each text without its ranges."""
-    data, bounds = text_bytes(text)
-    of_row, cuts = _of_rows(ranges)
-    cuts = list(zip((cuts >> 32).tolist(), (cuts & 0xFFFFFFFF).tolist(), strict=True))
-    whole, rows = data.tobytes(), []
-    for i, (first, last) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
-        own, kept, at, removed, spans, end = whole[first:last], [], 0, 0, 0, -1
-        for start, stop in sorted(cuts[of_row[i] : of_row[i + 1]]):
-            spans += start > end
-            kept.append(own[at : max(at, start)])
-            removed += max(0, stop - max(at, start))
-            at, end = max(at, stop), max(end, stop)
-        kept.append(own[at:])
-        rows.append({"n_bytes": len(own), "n_removed": removed, "n_spans": spans, "kept": b"".join(kept)})
-    return pa.array(rows, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
-
-
-_RESULT = T.StructType([*(T.StructField(n, T.LongType()) for n in ("n_bytes", "n_removed", "n_spans")), T.StructField("kept", T.BinaryType())])
+    owner, begin = owner[new], repeated[new] - bounds[owner[new]]
+    end = repeated[np.append(new[1:], len(repeated)) - 1] - bounds[owner] + LENGTH if len(new) else begin
+    # A text that starts in an earlier document is one range.
+    first, last = np.searchsorted(owner, text), np.searchsorted(owner, text, side="right")
+    blobs, row = [], 0
+    for table in tables:
+        own = np.arange(row, row + table.num_rows)
+        row += table.num_rows
+        copies = np.flatnonzero(ids[own] > least[text[own]])
+        originals = np.flatnonzero(ids[own] == least[text[own]])
+        counts = (last - first)[own[originals]]
+        at = np.arange(counts.sum()) + np.repeat(first[own[originals]] - np.cumsum(counts) + counts, counts)
+        which = np.concatenate([copies, np.repeat(originals, counts)])
+        start = np.concatenate([np.zeros(len(copies), np.int64), begin[at]])
+        stop = np.concatenate([np.diff(bounds)[text[own[copies]]], end[at]])
+        blobs.append(np.stack([which, start, stop]).astype(np.int32).tobytes())
+    turn = pa.array([1] * sent.num_rows, pa.int32())
+    return sent.select(["shard", "part"]).append_column("turn", turn).append_column("bits", pa.array(blobs, pa.binary()))
+
+
+def _remove(shards: int):
+    def remove(documents: pa.Table, answers: pa.Table) -> pa.Table:
+        part = _Part(documents)
+        runs, cuts = part.shared(answers, shards)
+        change = np.zeros(len(part.data) + 1, np.int32)
+        for row in answers.to_pylist():
+            if row["turn"] == 1:
+                own = runs[cuts[row["shard"]] : cuts[row["shard"] + 1]]
+                _, least, which = part.texts(own)
+                later = part.ids[part.owner[own]] > least[which]
+                copies = own[later]
+                np.add.at(change, part.start[copies], 1)
+                np.add.at(change, part.start[copies] + part.count[copies] + LENGTH - 1, -1)
+                text, start, stop = np.frombuffer(row["bits"], np.int32).reshape(3, -1)
+                order = np.argsort(text, kind="stable")
+                text, start, stop = text[order], start[order], stop[order]
+                firsts, which = own[~later], which[~later]
+                first, last = np.searchsorted(text, which), np.searchsorted(text, which, side="right")
+                at = np.arange((last - first).sum()) + np.repeat(first - np.cumsum(last - first) + last - first, last - first)
+                begin = np.repeat(part.start[firsts], last - first)
+                np.add.at(change, begin + start[at], 1)
+                np.add.at(change, begin + stop[at], -1)
+        return _result(part.table["doc_id"], part.data, part.bounds, np.cumsum(change[:-1]) == 0)
+
+    return remove
+
+
+def _result(ids: pa.ChunkedArray | pa.Array, data: np.ndarray, bounds: np.ndarray, kept: np.ndarray) -> pa.Table:
+    """Measures and remaining bytes of each document."""
+    gone = np.append(0, np.cumsum(~kept))
+    begins = ~kept & np.append(True, kept[:-1])
+    # A document may begin with a removed run right after another's.
+    edges = bounds[:-1][bounds[:-1] < bounds[1:]]
+    begins[edges] = ~kept[edges]
+    spans = np.append(0, np.cumsum(begins))
+    left, ends = memoryview(data[kept].tobytes()), (bounds - gone[bounds]).tolist()
+    texts = [bytes(left[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+    columns = ids, np.diff(bounds), np.diff(gone[bounds]), np.diff(spans[bounds])
+    table = pa.table([*map(pa.array, columns[1:])], ["n_bytes", "n_removed", "n_spans"])
+    return table.add_column(0, "doc_id", ids).append_column("kept", pa.array(texts, pa.binary()))
+
+
+def _left_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        data, bounds = text_bytes(batch["text"])
+        yield from _result(batch["doc_id"], data, bounds, np.ones(len(data), bool)).to_batches()
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
@@ -237,17 +227,11 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     nothing from each other; rows without an id are left whole. Strings never
     cross documents, and are judged on the text as it came.
     """
-    rows = documents.select("doc_id", "text").withColumn("row", F.hash("text"))
-    # Both joins below take the texts from this one shuffle.
-    numbered = rows.where("doc_id is not null and text is not null")
-    total = numbered.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // SHARD_BYTES))
-    filed = numbered.mapInArrow(_file_runs(shards), "shard int, runs binary").repartition(shards, "shard")
-    shared = filed.mapInArrow(_shared_runs, "doc_id long, row int, run long")
-    of_row = shared.groupBy("doc_id", "row").agg(F.collect_list("run").alias("runs"))
-    contexts = numbered.join(of_row, ["doc_id", "row"]).mapInArrow(_file_contexts, "shard int, contexts binary")
-    ranges = contexts.repartition(shards, "shard").mapInArrow(_repeats, "doc_id long, row int, range long")
-    removed = ranges.groupBy("doc_id", "row").agg(F.collect_list("range").alias("ranges"))
-    others = rows.where("doc_id is null or text is null").withColumn("ranges", F.lit(None).cast("array<long>"))
-    result = numbered.join(removed, ["doc_id", "row"], "left").unionByName(others)
-    return result.select("doc_id", F.arrow_udf(_without, _RESULT)("text", "ranges").alias("result")).select("doc_id", "result.*")
+    parts, n = in_parts(documents)
+    shared = parts.applyInArrow(_ask_for_anchors(n), QUESTION).groupBy("shard").applyInArrow(answers_of, ANSWER)
+    sent = parts.cogroup(shared.groupBy("part")).applyInArrow(_send_texts(n), _TEXTS)
+    answers = shared.unionByName(sent.groupBy("shard").applyInArrow(_repeats, ANSWER))
+    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    removed = parts.cogroup(answers.groupBy("part")).applyInArrow(_remove(n), schema)
+    nameless = documents.where("doc_id is null").select(F.col("doc_id").cast("long"), "text")
+    return removed.unionByName(nameless.mapInArrow(_left_whole, schema))
