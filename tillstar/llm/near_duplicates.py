@@ -244,7 +244,9 @@ def group(rows: DataFrame, scratch: Scratch) -> DataFrame:
     firsts = scratch.keep(
         sketches.where("set_key is not null").groupBy("set_key").agg(F.min("row_id").alias("node")), "firsts"
     )
-    links = _links(sketches, firsts, scratch)
+    links = scratch.keep(_links(sketches, firsts, scratch), "links")
+    for name in ("crowded", "ranked", "links-rest", *(f"{kind}-{turn}" for kind in ("pairs", "links") for turn in range(STAR_ROUNDS))):
+        scratch.drop(name)
     placed = sketches.select("row_id", "set_key", F.col("document.doc_id").alias("doc_id")).join(firsts, "set_key", "left")
     placed = placed.withColumn("node", F.coalesce("node", "row_id"))
     placed = placed.join(connected_components(links, scratch), "node", "left").withColumn("node", F.coalesce("root", "node"))

@@ -15,6 +15,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -25,9 +26,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tillstar.llm.words import hash_words, text_bytes, word_places
+
 NO_ID = -(1 << 63)
-#: Words whose ids a task remembers; beyond that it starts anew.
-REMEMBERED = 400_000
+#: Words whose ids a worker remembers; beyond that it starts anew. A word takes
+#: some 40 bytes.
+REMEMBERED = 2_500_000
 READ_IDS = 4 << 20
 #: Text that is split into words at a time; a longer document stays whole.
 SLICE_BYTES = 2 << 20
@@ -37,7 +41,7 @@ class _Encoder:
     """Encodes texts word by word and remembers the ids of each word.
 
     White space always separates tokens for tokenizers that drop it, so the ids
-    of a text are those of its words in a row.
+    of a text are those of its words in a row. Words are known by 64-bit hashes.
     """
 
     def __init__(self, model: str, end_id: int):
@@ -47,27 +51,45 @@ class _Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.places, self.ids = {None: 0}, np.array([self.end_id], np.uint32)
-        self.starts = np.array([0, 1])
+        self.words = np.empty(0, np.uint64)
+        # Where the ids of each known word begin, and how many there are; the end id comes first.
+        self.starts, self.lengths, self.ids = np.empty(0, np.int64), np.empty(0, np.int32), np.array([self.end_id], np.min_scalar_type(max(256, self.end_id)))
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and how many each text has, with the end id."""
-        if len(self.places) > REMEMBERED:
+        if len(self.words) > REMEMBERED:
             self._forget()
-        words = [[*(text or "").encode().split(), None] for text in texts]
-        new = list(set(chain.from_iterable(words)).difference(self.places))
-        if new:
-            encoded = [x.ids for x in self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
-            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new)), strict=True))
-            ends = self.starts[-1] + np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded)))
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, ends[-1] - self.starts[-1])])
-            self.starts = np.concatenate([self.starts, ends])
-        counts = np.fromiter(map(len, words), np.int64, len(words))
-        at = np.fromiter(map(self.places.__getitem__, chain.from_iterable(words)), np.int64, counts.sum())
-        lengths = self.starts[at + 1] - self.starts[at]
-        stops = np.cumsum(lengths)
-        ids = self.ids[np.arange(lengths.sum()) + np.repeat(self.starts[at] - stops + lengths, lengths)]
-        return ids, np.diff(stops[np.cumsum(counts) - 1], prepend=0) if len(counts) else counts
+        data, edges = text_bytes(texts)
+        starts, stops = word_places(data, edges)
+        words, first, place = np.unique(hash_words(None, data, starts, stops).ravel(), return_index=True, return_inverse=True)
+        at = np.searchsorted(self.words, words)
+        new = np.flatnonzero(np.append(self.words, 0)[at] != words) if len(self.words) else np.arange(len(words))
+        if len(new):
+            self._learn(words[new], at[new], [data[a:b].tobytes().decode() for a, b in zip(starts[first[new]], stops[first[new]], strict=True)])
+            at = np.searchsorted(self.words, words)
+        # An end id after the words of each text.
+        ends = np.searchsorted(starts, edges[1:])
+        begin, lengths = np.insert(self.starts[at][place], ends, 0), np.insert(self.lengths[at][place], ends, 1)
+        total = np.cumsum(lengths)
+        ids = self.ids[np.arange(total[-1] if len(total) else 0) + np.repeat(begin - total + lengths, lengths)]
+        return ids, np.diff(total[ends + np.arange(len(ends))], prepend=0)
+
+    def _learn(self, words: np.ndarray, at: np.ndarray, texts: list[str]) -> None:
+        encoded = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, encoded), np.int32, len(encoded))
+        ids = np.fromiter(chain.from_iterable(encoded), np.uint32, lengths.sum())
+        starts = len(self.ids) + np.cumsum(lengths) - lengths
+        self.words, self.starts, self.lengths = (
+            np.insert(old, at, more) for old, more in ((self.words, words), (self.starts, starts), (self.lengths, lengths))
+        )
+        # Two bytes for each id, as long as all fit.
+        self.ids = np.concatenate([self.ids, ids.astype(np.min_scalar_type(max(256, int(ids.max(initial=0)))))])
+
+
+@lru_cache(maxsize=1)
+def _encoder(model: str, end_id: int) -> _Encoder:
+    """One for all tasks of a Python worker, which then know each other's words."""
+    return _Encoder(model, end_id)
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -91,7 +113,7 @@ def write(documents: DataFrame, folder: str, model_file: str, end_id: int) -> No
     id_type = np.dtype("<u2" if max(Tokenizer.from_str(model).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = _Encoder(model, end_id), TaskContext.get().partitionId()
+        encoder, part = _encoder(model, end_id), TaskContext.get().partitionId()
         name = f"{part:06d}-{uuid.uuid4().hex}"
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path, recursive=True)
@@ -103,7 +125,7 @@ def write(documents: DataFrame, folder: str, model_file: str, end_id: int) -> No
         ):
             offsets_file.write(np.zeros(1, "<i8").tobytes())
             for batch in chain.from_iterable(map(_slices, batches)):
-                ids, counts = encoder.encode(batch["text"].to_pylist())
+                ids, counts = encoder.encode(batch["text"])
                 ids_file.write(ids.astype(id_type).tobytes())
                 offsets_file.write((n_ids + np.cumsum(counts)).astype("<i8").tobytes())
                 docs_file.write(batch["doc_id"].fill_null(NO_ID).to_numpy().astype("<i8").tobytes())
