@@ -4,16 +4,19 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import rows
 from tillstar.operators import checks
 from tillstar.operators.cleanse import clean_master_prices, clean_transactions
 from tillstar.operators.enrich import choose_master, enrich, unmatched
 from tillstar.operators.fact import sales_fact
 from tillstar.plans import etl, jobs, reports
-from tillstar.session import checkpoint_root, run_folder
+from tillstar.session import run_folder
+from tillstar.sources import releases
 from tillstar.sources.files import read_inputs, read_warehouse
-from tillstar.sources.schemas import MASTER_SCHEMA, TRANSACTION_SCHEMA
+from tillstar.sources.schemas import MASTER_SCHEMA, TRANSACTION_SCHEMA, WAREHOUSE_SCHEMAS
 
 T0 = dt.datetime(2020, 1, 1, 12, 0, 0)
 
@@ -80,7 +83,7 @@ def test_round_trip_keeps_rows_and_types(spark, data_dir):
     built, back = etl.round_trip(spark, tx, master, run_folder(spark, "test-round-trip"))
     for name, df in built.tables().items():
         read = back.tables()[name]
-        assert read.schema.simpleString() == read.schema.simpleString()
+        assert read.schema.simpleString() == WAREHOUSE_SCHEMAS[name].simpleString() == df.select(*read.columns).schema.simpleString()
         assert read.exceptAll(df.select(*read.columns)).count() == 0, name
         assert df.select(*read.columns).exceptAll(read).count() == 0, name
 
@@ -128,10 +131,39 @@ def test_quarantine_codes_in_order(spark):
     }
 
 
-def test_jobs_replace_their_tables(spark, data_dir):
-    for job, name in ((jobs.transaction_quarantine, "quarantine"), (jobs.merge_product_dimension, "product_dimension"), (jobs.fact_sales, "sales_fact")):
-        for scale in ("odd", "sf0.001"):
-            result = job(spark, os.path.join(data_dir, scale))
-        stored = spark.read.parquet(f"{checkpoint_root(spark)}/tables/{name}")
-        assert stored.count() == result.count() > 0
-        assert stored.exceptAll(result).isEmpty()
+def test_results_of_one_job_don_t_disturb_each_other(spark, data_dir):
+    for job in (jobs.transaction_quarantine, jobs.merge_product_dimension, jobs.fact_sales):
+        first = job(spark, os.path.join(data_dir, "odd"))
+        count = first.count()
+        second = job(spark, os.path.join(data_dir, "sf0.001"))
+        assert first.count() == count != second.count() > 0
+
+
+def test_a_merge_that_stops_leaves_the_warehouse_as_it_was(spark, data_dir, monkeypatch):
+    root = os.path.join(data_dir, "sf0.001")
+    tx, master = read_inputs(spark, root)
+    out = run_folder(spark, "test-stopped-merge")
+    half = tx.where("order_id % 2 = 0")
+    etl.incremental_merge(spark, root, half, master, out)
+    tables = {name: rows(df.collect()) for name, df in read_warehouse(spark, out).tables().items()}
+    write = etl.write_table_to
+
+    def stop_at_stores(df, name, path):
+        if name == "store_dimension":
+            raise RuntimeError("made-up failure while tables are written")
+        write(df, name, path)
+
+    monkeypatch.setattr(etl, "write_table_to", stop_at_stores)
+    with pytest.raises(RuntimeError):
+        etl.incremental_merge(spark, out, tx, master, out)
+    assert {name: rows(df.collect()) for name, df in read_warehouse(spark, out).tables().items()} == tables
+    monkeypatch.setattr(etl, "write_table_to", write)
+    merged = etl.incremental_merge(spark, out, tx, master, out)
+    assert merged.fact.count() == len(tables["sales_fact"]) + jobs.fact_sales(spark, root).count()
+    etl.incremental_merge(spark, out, half.limit(0), master, out)
+    assert releases.versions(spark, out) == [0, 1]
+    assert rows(read_warehouse(spark, out, 0).fact.collect()) == rows(merged.fact.collect())
+    with pytest.raises(ValueError):
+        read_warehouse(spark, out, 7)
+    with pytest.raises(RuntimeError):
+        releases.publish(spark, out, releases.release(spark, out, 0), {})

@@ -29,7 +29,12 @@ QUARANTINE_COLUMNS = CLEAN_TRANSACTION_COLUMNS + ["issues", "rejected"]
 
 def classify_lines(clean_tx: DataFrame, chosen: DataFrame, small: bool | None = None) -> DataFrame:
     """Every cleaned line with its chosen master row (if any), issues and fate."""
-    j = attach_master(clean_tx, chosen, how="left", small=small)
+    return with_issues(attach_master(clean_tx, chosen, how="left", small=small))
+
+
+def with_issues(lines: DataFrame) -> DataFrame:
+    """Add sale, issues and fate to lines that hold their master row, ``_matched``
+    and ``_exact_sale``."""
     matched = F.col("_matched")
     fitted = fitted_sale(F.col("_exact_sale"))
     checks = {
@@ -46,7 +51,7 @@ def classify_lines(clean_tx: DataFrame, chosen: DataFrame, small: bool | None =
         F.array(*[F.when(checks[code], F.lit(code)) for code in ISSUE_CODES]),
         F.array(F.lit(None).cast("string")),
     )
-    return j.withColumn("sale", fitted).withColumn("issues", issues).withColumn(
+    return lines.withColumn("sale", fitted).withColumn("issues", issues).withColumn(
         "rejected", F.col("order_id").isNull() | ~matched
     )
 

@@ -335,26 +335,6 @@ merged AS (
 
 WAREHOUSE_INCREMENTAL_MERGE_SQL = f"WITH {_ALL}, {_MERGED_FACT.strip()} SELECT * FROM merged"
 
-REFRESHED_SUPPLIER_PERFORMANCE_SQL = f"""WITH {_ALL}, {_EXTENDED_DATES.strip()}, {_MERGED_FACT.strip()},
-suppliers AS ({MERGE_SUPPLIER_DIMENSION_SQL})
-SELECT s.supplier_id, s.supplier_name, CAST(year(d.order_date) AS INTEGER) AS sales_year,
-       CAST(month(d.order_date) AS INTEGER) AS sales_month, CAST(sum(f.sale) AS DECIMAL(20,2)) AS monthly_sales
-FROM merged f JOIN dates_ext d ON f.date_id = d.date_id JOIN suppliers s ON f.supplier_id = s.supplier_id
-GROUP BY ALL"""
-
-REFRESHED_TOP_CUSTOMERS_SQL = f"""WITH {_ALL}, {_EXTENDED_DATES.strip()}, {_MERGED_FACT.strip()},
-{_NEW_CUSTOMERS.strip()},
-customers AS (
-  SELECT * FROM customer_dimension WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM newc)
-  UNION ALL SELECT * FROM newc)
-SELECT c.customer_id, c.customer_name, count(DISTINCT f.product_id) AS unique_products_purchased,
-       CAST(sum(f.sale) AS DECIMAL(20,2)) AS total_sales
-FROM merged f JOIN customers c ON f.customer_id = c.customer_id JOIN dates_ext d ON f.date_id = d.date_id
-WHERE year(d.order_date) = 2019
-GROUP BY c.customer_id, c.customer_name
-ORDER BY total_sales DESC NULLS LAST, unique_products_purchased DESC, c.customer_id, c.customer_name NULLS FIRST
-LIMIT 5"""
-
 # --- stream results (final state once the whole feed is read) ---------------------------------
 
 SCAN_TRANSACTIONS_SQL = "SELECT * FROM transaction_feed"
@@ -404,8 +384,6 @@ LOAD_SQL.update(
         "merge_order_dimension": MERGE_ORDER_DIMENSION_SQL,
         "extend_date_dimension": EXTEND_DATE_DIMENSION_SQL,
         "warehouse_incremental_merge": WAREHOUSE_INCREMENTAL_MERGE_SQL,
-        "refreshed_supplier_performance": REFRESHED_SUPPLIER_PERFORMANCE_SQL,
-        "refreshed_top_customers": REFRESHED_TOP_CUSTOMERS_SQL,
         "warehouse_batch_load": FACT_SALES_SQL,
         "warehouse_round_trip": FACT_SALES_SQL,
     }

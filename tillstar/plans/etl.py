@@ -40,14 +40,15 @@ from tillstar.operators.quality import QUARANTINE_COLUMNS, classify_lines
 from tillstar.session import run_folder
 from tillstar.sources.files import (
     Warehouse,
-    cluster_by_date,
-    conform,
+    read_folders,
     read_warehouse,
     table_path,
     write_concurrently,
     write_table,
+    write_table_to,
     write_warehouse,
 )
+from tillstar.sources.releases import LoadFolders, exists, publish, release
 
 QUARANTINE_TABLE = "transaction_quarantine"
 LEDGER_TABLE = "load_ledger"
@@ -191,11 +192,11 @@ def incremental_merge(
 ) -> Warehouse:
     """Merge a feed into the warehouse at ``existing_root``, writing to ``out_root``.
 
-    ``out_root`` may equal ``existing_root`` (an in-place merge: the fact is
-    appended to, dimensions are replaced via staging). The line offsets each
-    load used are kept in a ledger keyed by ``load_id`` (default: the feed's
-    content fingerprint) and written before any table, so rerunning a load,
-    also after a failure part way, adds only what is missing.
+    ``out_root`` may equal ``existing_root``. Such a merge writes new dimensions
+    and new fact rows beside the old ones and then publishes them together, so
+    one that stops part way leaves the warehouse as it was. The line offsets of
+    each load are kept in a ledger keyed by ``load_id`` (default: the feed's
+    content fingerprint), so rerunning a load adds only what is missing.
     """
     work = run_folder(spark, "merge-staging")
     load = prepare_load(tx, master, formats, staging=f"{work}/lines")
@@ -211,45 +212,57 @@ def incremental_merge(
             recorded = mine.select("order_id", "line_offset")
     merge = merge_warehouse(existing, load, recorded)
 
+    if in_place:
+        return _publish_merge(spark, out_root, merge, None if recorded is not None else load_id)
+
     # The ledger entry is written first: a rerun after a failure reuses its offsets.
     ledger_path = table_path(out_root, LEDGER_TABLE)
     if recorded is None:
         entry = merge.offsets.select(F.lit(load_id).alias("load_id"), "order_id", "line_offset")
         entry.write.mode("overwrite").parquet(f"{work}/ledger")
         entry = spark.read.parquet(f"{work}/ledger")
-        if not in_place and ledger is not None:
+        if ledger is not None:
             entry = ledger.unionByName(entry)
-        entry.write.mode("append" if in_place else "overwrite").parquet(ledger_path)
-    elif not in_place:
+        entry.write.mode("overwrite").parquet(ledger_path)
+    else:
         ledger.write.mode("overwrite").parquet(ledger_path)
 
     for name, df in merge.warehouse.tables().items():
-        if name == "sales_fact":
-            continue
-        if in_place:
-            staged = f"{work}/{name}"
-            conform(df, name).write.mode("overwrite").parquet(staged)
-            write_table(spark.read.parquet(staged), out_root, name)
-        else:
-            write_table(df, out_root, name)
+        write_table(df, out_root, name)
+    return read_warehouse(spark, out_root)
 
-    if in_place:
-        cluster_by_date(conform(merge.new_fact, "sales_fact")).write.mode("append").partitionBy("date_id").parquet(
-            table_path(out_root, "sales_fact")
-        )
+
+def _publish_merge(spark: SparkSession, root: str, merge: Merge, load_id: str | None) -> Warehouse:
+    """Add the merged tables to the warehouse at ``root`` as its next version.
+    Without a ``load_id``, the ledger has the load already."""
+    before, load = release(spark, root), LoadFolders(root)
+    tables = {table: [load.name(table)] for table in merge.warehouse.tables()}
+    if load_id is not None:
+        merge.offsets.select(F.lit(load_id).alias("load_id"), "order_id", "line_offset").write.parquet(load.path(LEDGER_TABLE))
+        tables[LEDGER_TABLE] = [load.name(LEDGER_TABLE)]
+    dimensions = merge.warehouse.tables()
+    dimensions.pop("sales_fact")
+    write_concurrently([lambda n=n, d=d: write_table_to(d, n, load.path(n)) for n, d in dimensions.items()])
+    write_table_to(merge.new_fact, "sales_fact", load.path("sales_fact"))
+    if before is None:
+        # The first version in this folder still reads the tables that it began with.
+        ledger = [f"{LEDGER_TABLE}.parquet"] if _read_ledger(spark, root) is not None else []
+        before_tables = {"sales_fact": ["sales_fact.parquet"], LEDGER_TABLE: ledger}
     else:
-        write_table(merge.warehouse.fact, out_root, "sales_fact")
-    return read_warehouse(spark, out_root)
+        before_tables = before.tables
+    for table in ("sales_fact", LEDGER_TABLE):
+        tables[table] = before_tables.get(table, []) + tables.get(table, [])
+    publish(spark, root, before, tables)
+    return read_warehouse(spark, root)
 
 
 def _read_ledger(spark: SparkSession, root: str) -> DataFrame | None:
-    path = table_path(root, LEDGER_TABLE)
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:  # no ledger yet: the warehouse has not been merged into
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
+    """The line offsets of earlier loads; None if the warehouse was never merged into."""
+    as_of = release(spark, root)
+    folders = as_of.tables.get(LEDGER_TABLE, []) if as_of else [f"{LEDGER_TABLE}.parquet"]
+    if not folders or not exists(spark, f"{root.rstrip('/')}/{folders[0]}"):
+        return None
+    return read_folders(spark, "load_id string, order_id long, line_offset long", root, folders)
 
 
 def round_trip(spark: SparkSession, tx: DataFrame, master: DataFrame, out_root: str) -> tuple[Warehouse, Warehouse]:

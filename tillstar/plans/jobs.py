@@ -13,17 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.operators import checks, cleanse, dimensions, enrich, quality
 from tillstar.operators.fact import number_lines, sales_fact
 from tillstar.operators.joins import fits_broadcast
-from tillstar.plans import etl, reports
-from tillstar.session import checkpoint_root, run_folder
+from tillstar.operators.history import customer_history
+from tillstar.plans import analysis, etl, repair, reports
+from tillstar.scratch import Scratch
+from tillstar.session import run_folder
 from tillstar.sources.files import read_inputs, read_master, read_transactions, read_warehouse, table_path
+from tillstar.streaming.retry import choice_versions
 
 
-def _replaced(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
-    """Write ``table`` whole under the shared root in place of an earlier run's,
-    and return it as read back."""
-    path = f"{checkpoint_root(spark)}/tables/{name}"
-    table.write.mode("overwrite").parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+def _stored(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
+    """Write ``table`` into a folder of its own, so that results of earlier runs
+    stay readable, and return it as read back."""
+    return Scratch(spark, name).keep(table, name)
 
 
 def _clean(spark: SparkSession, root: str):
@@ -87,7 +88,7 @@ def enriched_preview(spark: SparkSession, root: str) -> DataFrame:
 
 def transaction_quarantine(spark: SparkSession, root: str) -> DataFrame:
     _, _, clean_tx, chosen, small = _clean(spark, root)
-    return _replaced(spark, quality.quarantine(clean_tx, chosen, small), "quarantine")
+    return _stored(spark, quality.quarantine(clean_tx, chosen, small), "quarantine")
 
 
 def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -151,8 +152,8 @@ def fact_sales(spark: SparkSession, root: str) -> DataFrame:
     """The sales fact. Lines without an order number can't have a key: they are
     left out and written as table ``fact_rejected``."""
     enriched = _enriched(spark, root)
-    _replaced(spark, enriched.where("order_id IS NULL"), "fact_rejected")
-    return _replaced(spark, sales_fact(enriched), "sales_fact")
+    _stored(spark, enriched.where("order_id IS NULL"), "fact_rejected")
+    return _stored(spark, sales_fact(enriched), "sales_fact")
 
 
 def check_domains(spark: SparkSession, root: str) -> DataFrame:
@@ -188,11 +189,11 @@ def _merged(spark: SparkSession, root: str) -> etl.Merge:
 
 
 def merge_customer_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return _replaced(spark, _merged(spark, root).warehouse.customer, "customer_dimension")
+    return _stored(spark, _merged(spark, root).warehouse.customer, "customer_dimension")
 
 
 def merge_product_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return _replaced(spark, _merged(spark, root).warehouse.product, "product_dimension")
+    return _stored(spark, _merged(spark, root).warehouse.product, "product_dimension")
 
 
 def merge_store_dimension(spark: SparkSession, root: str) -> DataFrame:
@@ -317,3 +318,35 @@ def approx_distinct_customers_monthly(spark: SparkSession, root: str) -> DataFra
 
 def approx_sale_quantiles_by_product(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_sale_quantiles_by_product(read_warehouse(spark, root))
+
+
+# --- analyses and repair -----------------------------------------------------------------
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.products_bought_together(read_warehouse(spark, root).fact)
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.customer_retention(read_warehouse(spark, root))
+
+
+def customer_dimension_history(spark: SparkSession, root: str) -> DataFrame:
+    return customer_history(clean_transactions(spark, root))
+
+
+def _master_versions(spark: SparkSession, root: str) -> DataFrame:
+    updates = read_master(spark, table_path(root, "master_updates"))
+    return choice_versions(scan_master_data(spark, root).unionByName(updates)).drop("first_loaded")
+
+
+def stream_master_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The master row in force per product and load time, over both deliveries."""
+    return _stored(spark, _master_versions(spark, root), "stream_master_versions")
+
+
+def sales_by_price_period(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.sales_by_price_period(scan_transactions(spark, root), stream_master_versions(spark, root))
+
+
+def warehouse_repair(spark: SparkSession, root: str) -> DataFrame:
+    return repair.repair_warehouse(spark, root, run_folder(spark, "repaired-warehouse")).fact

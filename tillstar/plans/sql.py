@@ -11,13 +11,6 @@ _DATES = """(SELECT date_id, order_date, CAST(year(order_date) AS INTEGER) AS sa
         CAST(quarter(order_date) AS INTEGER) AS sales_quarter,
         CAST(month(order_date) AS INTEGER) AS sales_month FROM date_dimension)"""
 
-SUPPLIER_SALES_ROLLUP_SQL = f"""
-SELECT s.supplier_id, s.supplier_name, d.sales_year, d.sales_quarter, d.sales_month,
-       CAST(sum(f.sale) AS DECIMAL(20,2)) AS total_sales
-FROM sales_fact f JOIN {_DATES} d ON f.date_id = d.date_id
-JOIN supplier_dimension s ON f.supplier_id = s.supplier_id
-GROUP BY ROLLUP (s.supplier_id, s.supplier_name, d.sales_year, d.sales_quarter, d.sales_month)"""
-
 SUPPLIER_PRODUCT_ROLLUP_ALL_SQL = f"""
 SELECT s.supplier_id, s.supplier_name, d.sales_year, p.product_id, p.product_name, d.sales_month,
        CAST(sum(f.sale) AS DECIMAL(20,2)) AS total_sales
@@ -29,39 +22,6 @@ GROUP BY GROUPING SETS (
   (s.supplier_id, s.supplier_name, d.sales_year, p.product_id, p.product_name),
   (s.supplier_id, s.supplier_name, d.sales_year, p.product_id))"""
 
-_WEEKEND = f"""
-FROM sales_fact f JOIN {_DATES} d ON f.date_id = d.date_id
-JOIN product_dimension p ON f.product_id = p.product_id
-WHERE dayofweek(d.order_date) IN (0, 6)"""
-
-TOP_WEEKEND_PRODUCTS_SQL = f"""
-SELECT p.product_id, p.product_name, count(*) AS weekend_sales_count {_WEEKEND}
-GROUP BY p.product_id, p.product_name
-ORDER BY weekend_sales_count DESC, p.product_id ASC, p.product_name ASC NULLS FIRST
-LIMIT 5"""
-
-TOP_WEEKEND_PRODUCTS_BY_YEAR_SQL = f"""
-SELECT * FROM (
-  SELECT sales_year, CAST(row_number() OVER (PARTITION BY sales_year ORDER BY weekend_sales_count DESC,
-           product_id ASC, product_name ASC NULLS FIRST) AS INTEGER) AS rank,
-         product_id, product_name, weekend_sales_count
-  FROM (SELECT d.sales_year, p.product_id, p.product_name, count(*) AS weekend_sales_count {_WEEKEND}
-        GROUP BY ALL))
-WHERE rank <= 5"""
-
-_QUARTERS = """
-       CAST(sum(CASE WHEN d.sales_quarter = 1 THEN f.sale ELSE 0 END) AS DECIMAL(20,2)) AS Q1_sales,
-       CAST(sum(CASE WHEN d.sales_quarter = 2 THEN f.sale ELSE 0 END) AS DECIMAL(20,2)) AS Q2_sales,
-       CAST(sum(CASE WHEN d.sales_quarter = 3 THEN f.sale ELSE 0 END) AS DECIMAL(20,2)) AS Q3_sales,
-       CAST(sum(CASE WHEN d.sales_quarter = 4 THEN f.sale ELSE 0 END) AS DECIMAL(20,2)) AS Q4_sales,
-       CAST(sum(f.sale) AS DECIMAL(20,2)) AS total_yearly_sales"""
-
-QUARTERLY_PRODUCT_SALES_ALL_YEARS_SQL = f"""
-SELECT d.sales_year, f.product_id, p.product_name, {_QUARTERS}
-FROM sales_fact f JOIN {_DATES} d ON f.date_id = d.date_id
-JOIN product_dimension p ON f.product_id = p.product_id
-GROUP BY d.sales_year, f.product_id, p.product_name"""
-
 SALES_OUTLIERS_SQL = """
 WITH j AS (
   SELECT f.product_id, p.product_name, d.order_date, f.sale
@@ -74,27 +34,6 @@ FROM j JOIN s USING (product_id)
 WHERE j.sale * s.n > 1.5 * s.total
 ORDER BY j.product_id, j.order_date"""
 
-_CUSTOMERS = f"""
-SELECT d.sales_year, c.customer_id, c.customer_name,
-       count(DISTINCT f.product_id) AS unique_products_purchased,
-       CAST(sum(f.sale) AS DECIMAL(20,2)) AS total_sales
-FROM sales_fact f JOIN customer_dimension c ON f.customer_id = c.customer_id
-JOIN {_DATES} d ON f.date_id = d.date_id"""
-
-TOP_CUSTOMERS_SQL = f"""
-SELECT customer_id, customer_name, unique_products_purchased, total_sales FROM ({_CUSTOMERS}
-  WHERE d.sales_year = 2019 GROUP BY ALL)
-ORDER BY total_sales DESC NULLS LAST, unique_products_purchased DESC, customer_id ASC, customer_name ASC NULLS FIRST
-LIMIT 5"""
-
-TOP_CUSTOMERS_BY_YEAR_SQL = f"""
-SELECT * FROM (
-  SELECT sales_year, CAST(row_number() OVER (PARTITION BY sales_year ORDER BY total_sales DESC NULLS LAST,
-           unique_products_purchased DESC, customer_id ASC, customer_name ASC NULLS FIRST) AS INTEGER) AS rank,
-         customer_id, customer_name, unique_products_purchased, total_sales
-  FROM ({_CUSTOMERS} GROUP BY ALL))
-WHERE rank <= 5"""
-
 DAILY_SALES_SQL = """
 SELECT d.date_id, d.order_date, d.day_of_week, count(*) AS fact_rows,
        CAST(sum(f.sale) AS DECIMAL(20,2)) AS total_sales
@@ -166,14 +105,8 @@ WHERE CAST(d AS DATE) NOT IN (SELECT order_date FROM date_dimension WHERE order_
 
 # Query name -> reference SQL over the warehouse tables.
 WAREHOUSE_SQL: dict[str, str] = {
-    "supplier_sales_rollup": SUPPLIER_SALES_ROLLUP_SQL,
     "supplier_product_rollup_all": SUPPLIER_PRODUCT_ROLLUP_ALL_SQL,
-    "top_weekend_products": TOP_WEEKEND_PRODUCTS_SQL,
-    "top_weekend_products_by_year": TOP_WEEKEND_PRODUCTS_BY_YEAR_SQL,
-    "quarterly_product_sales_all_years": QUARTERLY_PRODUCT_SALES_ALL_YEARS_SQL,
     "sales_outliers": SALES_OUTLIERS_SQL,
-    "top_customers": TOP_CUSTOMERS_SQL,
-    "top_customers_by_year": TOP_CUSTOMERS_BY_YEAR_SQL,
     "daily_sales": DAILY_SALES_SQL,
     "star_join": STAR_JOIN_SQL,
     "check_primary_keys": CHECK_PRIMARY_KEYS_SQL,

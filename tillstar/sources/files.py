@@ -10,11 +10,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillstar.sources.releases import Release, release
 from tillstar.sources.schemas import (
     MASTER_SCHEMA,
     TRANSACTION_SCHEMA,
@@ -33,27 +35,33 @@ def _in_file_order(schema: T.StructType, header: list[str]) -> T.StructType:
     return T.StructType([schema[name] if name in schema.names else T.StructField(name, T.StringType()) for name in header])
 
 
+def csv_format(spark: SparkSession, schema: T.StructType, path: str, options: dict[str, str]) -> tuple[T.StructType, dict[str, str]]:
+    """Schema and options that read the CSV files at ``path`` by their header.
+
+    Text is kept as sent, quotes are doubled inside quoted fields, which may hold
+    line breaks. A field that does not fit its type becomes NULL and the row
+    stays. Pass nullValue when the files mark NULL explicitly (CSV cannot tell an
+    empty text from NULL otherwise).
+    """
+    csv = {
+        "header": "true",
+        "mode": "PERMISSIVE",
+        "escape": '"',
+        "multiLine": "true",
+        "enforceSchema": "false",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        **options,
+    }
+    if csv["header"] == "true":
+        schema = _in_file_order(schema, spark.read.options(**csv).csv(path).columns)
+    return schema, csv
+
+
 def _read(spark: SparkSession, schema, path: str, fmt: str, options: dict[str, str]) -> DataFrame:
-    reader = spark.read.schema(schema)
     if fmt == "csv":
-        # Header row, text kept as sent, quotes doubled inside quoted fields,
-        # which may hold line breaks. A field that does not fit its type
-        # becomes NULL and the row stays. Pass nullValue when the files mark
-        # NULL explicitly (CSV cannot tell an empty text from NULL otherwise).
-        csv = {
-            "header": "true",
-            "mode": "PERMISSIVE",
-            "escape": '"',
-            "multiLine": "true",
-            "enforceSchema": "false",
-            "ignoreLeadingWhiteSpace": "false",
-            "ignoreTrailingWhiteSpace": "false",
-        }
-        csv = {**csv, **options}
-        if csv["header"] == "true":
-            schema = _in_file_order(schema, spark.read.options(**csv).csv(path).columns)
-        return spark.read.schema(schema).options(**csv).csv(path)
-    return reader.options(**options).format(fmt).load(path)
+        schema, options = csv_format(spark, schema, path, options)
+    return spark.read.schema(schema).options(**options).format(fmt).load(path)
 
 
 def read_transactions(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
@@ -107,14 +115,29 @@ class Warehouse:
         return Warehouse(**values)
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_folders(spark: SparkSession, schema: T.StructType | str, root: str, folders: list[str]) -> DataFrame:
+    """The rows of a table's ``folders`` below ``root``, those of loads in one scan."""
+    root, names = root.rstrip("/"), spark.createDataFrame([], schema).columns
+    loads = [name for name in folders if name.startswith("tables/")]
+    parts = [spark.read.schema(schema).parquet(f"{root}/{name}") for name in folders if name not in loads]
+    if loads:
+        base = f"{root}/{loads[0].rpartition('/')[0]}"
+        parts.append(spark.read.schema(schema).option("basePath", base).parquet(*[f"{root}/{name}" for name in loads]))
+    return reduce(DataFrame.unionByName, [part.select(*names) for part in parts])
+
+
+def read_table(spark: SparkSession, root: str, name: str, version: Release | None = None) -> DataFrame:
     """One warehouse table with its declared schema (partition folders included)."""
     schema = WAREHOUSE_SCHEMAS[name]
+    if version:
+        return read_folders(spark, schema, root, version.tables[name])
     return spark.read.schema(schema).parquet(table_path(root, name)).select(*schema.names)
 
 
-def read_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    t = {name: read_table(spark, root, name) for name in WAREHOUSE_SCHEMAS}
+def read_warehouse(spark: SparkSession, root: str, version: int | None = None) -> Warehouse:
+    """The tables in ``root``, as of the last load or an earlier ``version``."""
+    as_of = release(spark, root, version)
+    t = {name: read_table(spark, root, name, as_of) for name in WAREHOUSE_SCHEMAS}
     return Warehouse(
         date=t["date_dimension"],
         order=t["order_dimension"],
@@ -134,13 +157,17 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 def write_table(df: DataFrame, root: str, name: str) -> None:
     """Replace one warehouse table; the fact is partitioned by date_id."""
+    write_table_to(df, name, table_path(root, name))
+
+
+def write_table_to(df: DataFrame, name: str, path: str) -> None:
     out = conform(df, name)
     if name == "sales_fact":
         out = cluster_by_date(out)
     writer = out.write.mode("overwrite")
     if name == "sales_fact":
         writer = writer.partitionBy("date_id")
-    writer.parquet(table_path(root, name))
+    writer.parquet(path)
 
 
 def cluster_by_date(fact: DataFrame) -> DataFrame:
