@@ -146,18 +146,18 @@ def test_a_merge_that_stops_leaves_the_warehouse_as_it_was(spark, data_dir, monk
     half = tx.where("order_id % 2 = 0")
     etl.incremental_merge(spark, root, half, master, out)
     tables = {name: rows(df.collect()) for name, df in read_warehouse(spark, out).tables().items()}
-    write = etl.write_table_to
+    write = etl.write_load_table
 
     def stop_at_stores(df, name, path):
         if name == "store_dimension":
             raise RuntimeError("made-up failure while tables are written")
         write(df, name, path)
 
-    monkeypatch.setattr(etl, "write_table_to", stop_at_stores)
+    monkeypatch.setattr(etl, "write_load_table", stop_at_stores)
     with pytest.raises(RuntimeError):
         etl.incremental_merge(spark, out, tx, master, out)
     assert {name: rows(df.collect()) for name, df in read_warehouse(spark, out).tables().items()} == tables
-    monkeypatch.setattr(etl, "write_table_to", write)
+    monkeypatch.setattr(etl, "write_load_table", write)
     merged = etl.incremental_merge(spark, out, tx, master, out)
     assert merged.fact.count() == len(tables["sales_fact"]) + jobs.fact_sales(spark, root).count()
     etl.incremental_merge(spark, out, half.limit(0), master, out)

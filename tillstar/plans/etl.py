@@ -37,21 +37,23 @@ from tillstar.operators.merge import (
 )
 from tillstar.operators.joins import bounded_broadcast, fits_broadcast
 from tillstar.operators.quality import QUARANTINE_COLUMNS, classify_lines
+from tillstar.plans import stored_views
 from tillstar.session import run_folder
 from tillstar.sources.files import (
     Warehouse,
+    as_warehouse,
     read_folders,
     read_warehouse,
     table_path,
     write_concurrently,
+    write_load_table,
     write_table,
-    write_table_to,
     write_warehouse,
 )
-from tillstar.sources.releases import LoadFolders, exists, publish, release
+from tillstar.sources.releases import LEDGER_TABLE, LoadFolders, current_tables, publish, release
+from tillstar.sources.schemas import WAREHOUSE_SCHEMAS
 
 QUARANTINE_TABLE = "transaction_quarantine"
-LEDGER_TABLE = "load_ledger"
 
 
 @dataclass(frozen=True)
@@ -189,6 +191,7 @@ def incremental_merge(
     out_root: str,
     load_id: str | None = None,
     formats: Sequence[str] = DEFAULT_DATE_FORMATS,
+    **notes: str,
 ) -> Warehouse:
     """Merge a feed into the warehouse at ``existing_root``, writing to ``out_root``.
 
@@ -196,7 +199,8 @@ def incremental_merge(
     and new fact rows beside the old ones and then publishes them together, so
     one that stops part way leaves the warehouse as it was. The line offsets of
     each load are kept in a ledger keyed by ``load_id`` (default: the feed's
-    content fingerprint), so rerunning a load adds only what is missing.
+    content fingerprint), so rerunning a load adds only what is missing. A merge in
+    place keeps ``notes`` with the version that it makes.
     """
     work = run_folder(spark, "merge-staging")
     load = prepare_load(tx, master, formats, staging=f"{work}/lines")
@@ -213,7 +217,7 @@ def incremental_merge(
     merge = merge_warehouse(existing, load, recorded)
 
     if in_place:
-        return _publish_merge(spark, out_root, merge, None if recorded is not None else load_id)
+        return _publish_merge(spark, out_root, merge, None if recorded is not None else load_id, notes)
 
     # The ledger entry is written first: a rerun after a failure reuses its offsets.
     ledger_path = table_path(out_root, LEDGER_TABLE)
@@ -232,35 +236,45 @@ def incremental_merge(
     return read_warehouse(spark, out_root)
 
 
-def _publish_merge(spark: SparkSession, root: str, merge: Merge, load_id: str | None) -> Warehouse:
+def found_warehouse(spark: SparkSession, warehouse: Warehouse, root: str) -> Warehouse:
+    """Write ``warehouse`` as version 0 of a new one at ``root``, to be merged into."""
+    load = LoadFolders(root)
+    _write_load(warehouse, load)
+    publish(spark, root, None, {table: [load.name(table)] for table in warehouse.tables()})
+    return read_warehouse(spark, root)
+
+
+def _write_load(warehouse: Warehouse, load: LoadFolders) -> None:
+    """Write a load's tables into its own folders, dimensions before the fact."""
+    dimensions = warehouse.tables()
+    fact = dimensions.pop("sales_fact")
+    write_concurrently([lambda n=n, d=d: write_load_table(d, n, load.path(n)) for n, d in dimensions.items()])
+    write_load_table(fact, "sales_fact", load.path("sales_fact"))
+
+
+def _publish_merge(spark: SparkSession, root: str, merge: Merge, load_id: str | None, notes: dict[str, str]) -> Warehouse:
     """Add the merged tables to the warehouse at ``root`` as its next version.
     Without a ``load_id``, the ledger has the load already."""
     before, load = release(spark, root), LoadFolders(root)
+    old = current_tables(spark, root)
     tables = {table: [load.name(table)] for table in merge.warehouse.tables()}
     if load_id is not None:
         merge.offsets.select(F.lit(load_id).alias("load_id"), "order_id", "line_offset").write.parquet(load.path(LEDGER_TABLE))
         tables[LEDGER_TABLE] = [load.name(LEDGER_TABLE)]
-    dimensions = merge.warehouse.tables()
-    dimensions.pop("sales_fact")
-    write_concurrently([lambda n=n, d=d: write_table_to(d, n, load.path(n)) for n, d in dimensions.items()])
-    write_table_to(merge.new_fact, "sales_fact", load.path("sales_fact"))
-    if before is None:
-        # The first version in this folder still reads the tables that it began with.
-        ledger = [f"{LEDGER_TABLE}.parquet"] if _read_ledger(spark, root) is not None else []
-        before_tables = {"sales_fact": ["sales_fact.parquet"], LEDGER_TABLE: ledger}
-    else:
-        before_tables = before.tables
+    _write_load(merge.warehouse.replace(fact=merge.new_fact), load)
+    if stored_views.are_stored(old):
+        written = {name: read_folders(spark, WAREHOUSE_SCHEMAS[name], root, tables[name]) for name in merge.warehouse.tables()}
+        tables |= stored_views.write_views(spark, load, old, as_warehouse(written))
     for table in ("sales_fact", LEDGER_TABLE):
-        tables[table] = before_tables.get(table, []) + tables.get(table, [])
-    publish(spark, root, before, tables)
+        tables[table] = old.get(table, []) + tables.get(table, [])
+    publish(spark, root, before, tables, **notes)
     return read_warehouse(spark, root)
 
 
 def _read_ledger(spark: SparkSession, root: str) -> DataFrame | None:
     """The line offsets of earlier loads; None if the warehouse was never merged into."""
-    as_of = release(spark, root)
-    folders = as_of.tables.get(LEDGER_TABLE, []) if as_of else [f"{LEDGER_TABLE}.parquet"]
-    if not folders or not exists(spark, f"{root.rstrip('/')}/{folders[0]}"):
+    folders = current_tables(spark, root).get(LEDGER_TABLE)
+    if not folders:
         return None
     return read_folders(spark, "load_id string, order_id long, line_offset long", root, folders)
 
@@ -281,6 +295,7 @@ __all__ = [
     "Merge",
     "batch_load",
     "batch_warehouse",
+    "found_warehouse",
     "incremental_merge",
     "merge_warehouse",
     "prepare_load",

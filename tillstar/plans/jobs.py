@@ -14,7 +14,7 @@ from tillstar.operators import checks, cleanse, dimensions, enrich, quality
 from tillstar.operators.fact import number_lines, sales_fact
 from tillstar.operators.joins import fits_broadcast
 from tillstar.operators.history import customer_history
-from tillstar.plans import analysis, etl, repair, reports
+from tillstar.plans import analysis, etl, repair, reports, stored_views, versions
 from tillstar.scratch import Scratch
 from tillstar.session import run_folder
 from tillstar.sources.files import read_inputs, read_master, read_transactions, read_warehouse, table_path
@@ -183,6 +183,25 @@ def warehouse_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
     return etl.incremental_merge(spark, root, tx, master, run_folder(spark, "merged-warehouse")).fact
 
 
+def warehouse_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sales as reported after each monthly load of the feed."""
+    tx, master = read_inputs(spark, root)
+    out = run_folder(spark, "warehouse-versions")
+    etl.found_warehouse(spark, read_warehouse(spark, root), out)
+    versions.merge_by_month(spark, tx, master, out)
+    return versions.monthly_sales_by_version(spark, out)
+
+
+def report_views_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Stored store totals after the feed was merged, updated from its new sales only."""
+    tx, master = read_inputs(spark, root)
+    out = run_folder(spark, "stored-views")
+    etl.found_warehouse(spark, read_warehouse(spark, root), out)
+    stored_views.store_views(spark, out)
+    etl.incremental_merge(spark, out, tx, master, out)
+    return stored_views.read_view(spark, out, reports.STORE_ANALYSIS_VIEW)
+
+
 def _merged(spark: SparkSession, root: str) -> etl.Merge:
     tx, master = read_inputs(spark, root)
     return etl.merge_warehouse(read_warehouse(spark, root), etl.prepare_load(tx, master))

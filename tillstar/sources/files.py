@@ -115,6 +115,19 @@ class Warehouse:
         return Warehouse(**values)
 
 
+def as_warehouse(tables: dict[str, DataFrame]) -> Warehouse:
+    """The star tables from a mapping of table name to DataFrame."""
+    return Warehouse(
+        date=tables["date_dimension"],
+        order=tables["order_dimension"],
+        customer=tables["customer_dimension"],
+        product=tables["product_dimension"],
+        store=tables["store_dimension"],
+        supplier=tables["supplier_dimension"],
+        fact=tables["sales_fact"],
+    )
+
+
 def read_folders(spark: SparkSession, schema: T.StructType | str, root: str, folders: list[str]) -> DataFrame:
     """The rows of a table's ``folders`` below ``root``, those of loads in one scan."""
     root, names = root.rstrip("/"), spark.createDataFrame([], schema).columns
@@ -137,16 +150,7 @@ def read_table(spark: SparkSession, root: str, name: str, version: Release | Non
 def read_warehouse(spark: SparkSession, root: str, version: int | None = None) -> Warehouse:
     """The tables in ``root``, as of the last load or an earlier ``version``."""
     as_of = release(spark, root, version)
-    t = {name: read_table(spark, root, name, as_of) for name in WAREHOUSE_SCHEMAS}
-    return Warehouse(
-        date=t["date_dimension"],
-        order=t["order_dimension"],
-        customer=t["customer_dimension"],
-        product=t["product_dimension"],
-        store=t["store_dimension"],
-        supplier=t["supplier_dimension"],
-        fact=t["sales_fact"],
-    )
+    return as_warehouse({name: read_table(spark, root, name, as_of) for name in WAREHOUSE_SCHEMAS})
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
@@ -157,17 +161,24 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 def write_table(df: DataFrame, root: str, name: str) -> None:
     """Replace one warehouse table; the fact is partitioned by date_id."""
-    write_table_to(df, name, table_path(root, name))
+    out, path = conform(df, name), table_path(root, name)
+    if name == "sales_fact":
+        cluster_by_date(out).write.mode("overwrite").partitionBy("date_id").parquet(path)
+    else:
+        out.write.mode("overwrite").parquet(path)
+
 
+def write_load_table(df: DataFrame, name: str, path: str) -> None:
+    """Write one load's rows of a warehouse table into a new folder.
 
-def write_table_to(df: DataFrame, name: str, path: str) -> None:
+    A load brings few sales for each of many days, so a folder for each day would
+    hold tiny files. Sales are sorted by day instead, which lets Parquet skip the
+    pages of other days.
+    """
     out = conform(df, name)
     if name == "sales_fact":
-        out = cluster_by_date(out)
-    writer = out.write.mode("overwrite")
-    if name == "sales_fact":
-        writer = writer.partitionBy("date_id")
-    writer.parquet(path)
+        out = cluster_by_date(out).sortWithinPartitions("date_id")
+    out.write.parquet(path)
 
 
 def cluster_by_date(fact: DataFrame) -> DataFrame:

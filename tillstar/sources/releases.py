@@ -14,7 +14,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
+from tillstar.sources.schemas import WAREHOUSE_SCHEMAS
+
 _FOLDER = "releases"
+LEDGER_TABLE = "load_ledger"
 
 
 @dataclass(frozen=True)
@@ -62,6 +65,16 @@ def release(spark: SparkSession, root: str, version: int | None = None) -> Relea
         stream.close()
 
 
+def current_tables(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """The folders of every table that readers use now. A warehouse without
+    releases has one for each table."""
+    last = release(spark, root)
+    if last:
+        return dict(last.tables)
+    names = [*WAREHOUSE_SCHEMAS, LEDGER_TABLE]
+    return {name: [f"{name}.parquet"] for name in names if exists(spark, f"{root.rstrip('/')}/{name}.parquet")}
+
+
 class LoadFolders:
     """Folders for the tables of one load. Those of one table lie side by side, so
     that Spark reads any number of them in one scan."""

@@ -29,7 +29,7 @@ from tillstar.operators.fact import number_lines
 from tillstar.operators.joins import fits_broadcast
 from tillstar.operators.quality import QUARANTINE_COLUMNS, with_issues
 from tillstar.scratch import Scratch
-from tillstar.sources.files import Warehouse, read_folders, read_warehouse, write_concurrently, write_table_to
+from tillstar.sources.files import Warehouse, read_folders, read_warehouse, write_concurrently, write_load_table
 from tillstar.sources.releases import LoadFolders, Release, publish, release
 from tillstar.sources.schemas import TRANSACTION_SCHEMA
 from tillstar.streaming.retry import choice_versions, resolve
@@ -106,14 +106,14 @@ class NearRealTimeLoader:
         }
         bucket = F.coalesce(F.pmod(F.hash("product_id"), F.lit(BUCKETS)), F.lit(-1))
         write_concurrently(
-            [lambda n=n, d=d: write_table_to(d, n, load.path(n)) for n, d in dimensions.items()]
+            [lambda n=n, d=d: write_load_table(d, n, load.path(n)) for n, d in dimensions.items()]
             + [lambda n=n, d=d: d.write.parquet(load.path(n)) for n, d in others.items()]
             + [
                 lambda: waiting.withColumn("bucket", bucket).write.partitionBy("bucket").parquet(load.path(WAITING)),
                 lambda: counts.write.partitionBy("order_range").parquet(load.path(ORDER_LINES)),
             ]
         )
-        write_table_to(number_lines(loaded, self._lines_before(counts, before)), "sales_fact", load.path("sales_fact"))
+        write_load_table(number_lines(loaded, self._lines_before(counts, before)), "sales_fact", load.path("sales_fact"))
 
         tables = {table: [load.name(table)] for table in (*dimensions, *others)}
         for table in ("sales_fact", "order_dimension", QUARANTINE, WAITING, ORDER_LINES):
