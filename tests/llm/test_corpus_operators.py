@@ -1,13 +1,16 @@
 """The corpus operators on small rows made up here, against plain Python."""
 
 import base64
+import gc
 import hashlib
 import os
 import random
 import re
+import weakref
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -271,6 +274,16 @@ def test_repeated_text_goes_byte_by_byte(spark, nothing):
     assert repeated_text.without_repeats(nothing).count() == 0
 
 
+def test_a_part_is_let_go_once_its_texts_are_taken():
+    part = repeated_text._Part(pa.table({"doc_id": [1, 2], "text": [_prose(73, 40), _prose(74, 40)]}))
+    texts, least, which = part.texts(np.arange(len(part.start)))
+    assert len(which) == len(part.start) and len(texts) == len(least)
+    data = weakref.ref(part.data)
+    del part
+    gc.collect()
+    assert data() is None
+
+
 def test_secrets_are_told_from_checksums_by_their_neighbours(spark, documents):
     # Made-up values; none is a real credential.
     value = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(300)]

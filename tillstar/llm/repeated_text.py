@@ -82,7 +82,9 @@ class _Part:
         """Distinct texts of ``runs``, the least doc_id of each, and which one each run has."""
         whole, begin = memoryview(np.ascontiguousarray(self.data)), self.start[runs]
         end = begin + self.count[runs] + LENGTH - 1
-        texts = pa.array([whole[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)], pa.binary()).dictionary_encode()
+        # Copies, since Arrow never lets go of a memory view, and so of the whole part.
+        own = [bytes(whole[a:b]) for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
+        texts = pa.array(own, pa.binary()).dictionary_encode()
         which, least = texts.indices.to_numpy(), np.full(len(texts.dictionary), np.iinfo(np.int64).max)
         np.minimum.at(least, which, self.ids[self.owner[runs]])
         return texts.dictionary, least, which
