@@ -68,3 +68,11 @@ def test_each_month_makes_a_version_that_stays(spark, data_dir):
         assert len(mine) == len(sales) and {row.loaded_month and str(row.loaded_month) for row in mine} == {month}
     at_once = etl.incremental_merge(spark, os.path.join(data_dir, "odd"), lines, master, run_folder(spark, "test-at-once"))
     assert rows(reports.daily_sales(at_once).collect()) == rows(reports.daily_sales(read_warehouse(spark, out)).collect())
+
+
+def test_master_data_is_joined_once_for_all_months(spark, data_dir, monkeypatch):
+    tx, master, out = founded(spark, data_dir, "odd", "test-one-join")
+    joins, classify = [], etl.classify_lines
+    monkeypatch.setattr(etl, "classify_lines", lambda *lines, **options: joins.append(1) or classify(*lines, **options))
+    versions.merge_by_month(spark, tx.where("received_at < '2020-03-01'"), master, out)
+    assert releases.versions(spark, out) == [0, 1, 2] and len(joins) == 1

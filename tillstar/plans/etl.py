@@ -202,9 +202,12 @@ def incremental_merge(
     content fingerprint), so rerunning a load adds only what is missing. A merge in
     place keeps ``notes`` with the version that it makes.
     """
-    work = run_folder(spark, "merge-staging")
-    load = prepare_load(tx, master, formats, staging=f"{work}/lines")
-    load_id = load_id or feed_fingerprint(tx)
+    load = prepare_load(tx, master, formats, staging=f"{run_folder(spark, 'merge-staging')}/lines")
+    return merge_load(spark, existing_root, load, out_root, load_id or feed_fingerprint(tx), **notes)
+
+
+def merge_load(spark: SparkSession, existing_root: str, load: Load, out_root: str, load_id: str, **notes: str) -> Warehouse:
+    """``incremental_merge`` of lines that are classified and staged already."""
     existing = read_warehouse(spark, existing_root)
     in_place = existing_root.rstrip("/") == out_root.rstrip("/")
 
@@ -220,6 +223,7 @@ def incremental_merge(
         return _publish_merge(spark, out_root, merge, None if recorded is not None else load_id, notes)
 
     # The ledger entry is written first: a rerun after a failure reuses its offsets.
+    work = run_folder(spark, "merge-staging")
     ledger_path = table_path(out_root, LEDGER_TABLE)
     if recorded is None:
         entry = merge.offsets.select(F.lit(load_id).alias("load_id"), "order_id", "line_offset")
@@ -297,6 +301,7 @@ __all__ = [
     "batch_warehouse",
     "found_warehouse",
     "incremental_merge",
+    "merge_load",
     "merge_warehouse",
     "prepare_load",
     "round_trip",

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.plans import etl
+from tillstar.session import run_folder
 from tillstar.sources.files import read_warehouse
 from tillstar.sources.releases import release, versions
 from tillstar.sources.schemas import MONEY_TOTAL
@@ -26,13 +28,22 @@ def merge_by_month(spark: SparkSession, tx: DataFrame, master: DataFrame, root:
 
     Each month makes a version. A rerun goes on after the last month that was
     published; lines that arrive late for a published month need a merge of their own.
+
+    Lines meet master data once, for all months together, and are staged by month.
     """
     done = {release(spark, root, version).notes.get("loaded_month") for version in versions(spark, root)}
     months = [row.month for row in tx.select(arrival_month().alias("month")).distinct().orderBy("month").collect()]
+    months = [month for month in months if str(month) not in done]
+    if not months:
+        return
+    load = etl.prepare_load(tx.where(arrival_month().isin(months)), master)
+    by_month = load.lines.withColumn("arrival_month", arrival_month())
+    staging = f"{run_folder(spark, 'months-staging')}/lines"
+    by_month.write.partitionBy("arrival_month").parquet(staging)
+    staged = spark.read.schema(by_month.schema).parquet(staging)
     for month in months:
-        if str(month) not in done:
-            lines = tx.where(arrival_month() == F.lit(month))
-            etl.incremental_merge(spark, root, lines, master, root, f"month {month}", loaded_month=str(month))
+        lines = staged.where(F.col("arrival_month") == F.lit(month)).drop("arrival_month")
+        etl.merge_load(spark, root, replace(load, lines=lines), root, f"month {month}", loaded_month=str(month))
 
 
 def monthly_sales_by_version(spark: SparkSession, root: str) -> DataFrame:
