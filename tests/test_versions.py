@@ -1,5 +1,6 @@
 """Warehouses merged into several times: earlier versions and stored results."""
 
+import datetime as dt
 import os
 
 from tests.helpers import rows
@@ -7,6 +8,7 @@ from tillstar.plans import etl, reports, stored_views, versions
 from tillstar.session import run_folder
 from tillstar.sources import releases
 from tillstar.sources.files import read_inputs, read_warehouse
+from tillstar.sources.schemas import MASTER_SCHEMA, TRANSACTION_SCHEMA
 
 
 def founded(spark, data_dir, name, purpose):
@@ -70,9 +72,15 @@ def test_each_month_makes_a_version_that_stays(spark, data_dir):
     assert rows(reports.daily_sales(at_once).collect()) == rows(reports.daily_sales(read_warehouse(spark, out)).collect())
 
 
-def test_master_data_is_joined_once_for_all_months(spark, data_dir, monkeypatch):
-    tx, master, out = founded(spark, data_dir, "odd", "test-one-join")
+def test_master_data_is_joined_once_for_all_months(spark, monkeypatch):
+    lines = [(i, f"2020-0{1 + i % 2}-05", 7 + i % 3, i, "a", "b", 2, dt.datetime(2020, 1 + i % 2, 6)) for i in range(6)]
+    tx = spark.createDataFrame(lines, TRANSACTION_SCHEMA)
+    products = [{"product_id": i, "loaded_at": dt.datetime(2019, 1, 1), "store_id": 1, "supplier_id": 1} for i in (7, 8)]
+    master = spark.createDataFrame(products, MASTER_SCHEMA)
+    out = run_folder(spark, "test-one-join")
+    etl.found_warehouse(spark, etl.batch_warehouse(etl.prepare_load(tx.limit(0), master)), out)
     joins, classify = [], etl.classify_lines
     monkeypatch.setattr(etl, "classify_lines", lambda *lines, **options: joins.append(1) or classify(*lines, **options))
-    versions.merge_by_month(spark, tx.where("received_at < '2020-03-01'"), master, out)
+    versions.merge_by_month(spark, tx, master, out)
     assert releases.versions(spark, out) == [0, 1, 2] and len(joins) == 1
+    assert [read_warehouse(spark, out, version).fact.count() for version in range(3)] == [0, 2, 4]
