@@ -8,6 +8,7 @@ import random
 import re
 import weakref
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -114,6 +115,17 @@ def test_one_of_each_group_stays_also_among_repeated_rows(spark, documents):
     assert kept.columns == documents.columns and ids.count(0) == 1 and not {1, 2} & set(ids)
 
 
+def test_near_duplicates_leave_less_behind_than_they_read(spark, tmp_path):
+    def stored(folder):
+        return sum(path.stat().st_size for path in Path(folder).rglob("*.parquet") if path.is_file())
+
+    texts = [(i, _prose(i, 300)) for i in range(400)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.option("compression", "snappy").parquet(f"{tmp_path}/documents")
+    scratch = Scratch(spark, "t")
+    assert near_duplicates.keep_one_of_each(spark.read.parquet(f"{tmp_path}/documents"), scratch).count() == 400
+    assert stored(scratch.folder) < stored(tmp_path)
+
+
 def test_decontamination_finds_planted_items_only(spark, documents, nothing):
     items = [(i, _prose(500 + i, 40) + ". " + _prose(600 + i, 6) + ".") for i in range(40)] + [(90, None), (91, ""), (92, "two words")]
     texts = [(i, _prose(i, 300) + " " + items[i][1] + " " + _prose(i + 50, 300)) for i in range(20)]

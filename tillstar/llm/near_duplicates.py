@@ -119,10 +119,9 @@ def _texts_similar(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(similar, pa.bool_())
 
 
-def _confirmed(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """Of ``pairs`` (a, b), those that are linked."""
     signatures = sketches.select("row_id", "signature")
-    texts = sketches.select("row_id", F.col("document.text").alias("text"))
     agreeing = _with_both(pairs, signatures, "signature").where(_signatures_agree("signature_a", "signature_b"))
     return _with_both(agreeing.select("a", "b"), texts, "text").where(_texts_similar("text_a", "text_b")).select("a", "b")
 
@@ -133,7 +132,7 @@ def _with_both(pairs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
-def _links(sketches: DataFrame, firsts: DataFrame, scratch: Scratch) -> DataFrame:
+def _links(sketches: DataFrame, texts: DataFrame, firsts: DataFrame, scratch: Scratch) -> DataFrame:
     """Links that connect every group of different shingle sets.
 
     A bucket holds the documents that agree on one band. Emitting all pairs in
@@ -148,13 +147,14 @@ def _links(sketches: DataFrame, firsts: DataFrame, scratch: Scratch) -> DataFram
     crowded = scratch.keep(members.join(shared, ["band", "value"]), "crowded")
     central = crowded.groupBy("node").agg(F.sum("mates").alias("rank"))
     crowded = scratch.keep(crowded.drop("mates").join(central, "node"), "ranked")
+    scratch.drop("crowded")
     rooted, links = crowded.withColumn("root", F.col("node")), None
     for turn in range(STAR_ROUNDS):
-        found = scratch.keep(_confirmed(scratch.keep(_pairs_with_hub(rooted, turn), f"pairs-{turn}"), sketches), f"links-{turn}")
+        found = scratch.keep(_confirmed(scratch.keep(_pairs_with_hub(rooted, turn), f"pairs-{turn}"), sketches, texts), f"links-{turn}")
         links = found if links is None else links.unionByName(found)
         roots = connected_components(links, scratch, f"rounds-{turn}")
         rooted = crowded.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    return links.unionByName(scratch.keep(_links_between_components(rooted, sketches), "links-rest"))
+    return links.unionByName(scratch.keep(_links_between_components(rooted, texts), "links-rest"))
 
 
 def _pairs_with_hub(rooted: DataFrame, turn: int) -> DataFrame:
@@ -172,15 +172,15 @@ def _pairs_with_hub(rooted: DataFrame, turn: int) -> DataFrame:
     return pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
 
 
-def _links_between_components(rooted: DataFrame, sketches: DataFrame) -> DataFrame:
+def _links_between_components(rooted: DataFrame, texts: DataFrame) -> DataFrame:
     """Links between documents of one bucket that are in different components.
 
     Documents outside the component of the bucket's hub meet all documents of
     the bucket, in blocks of bounded size. Only links leave a block.
     """
     hubs = _undecided(rooted, F.min("root").alias("hub_root"), F.count("*").alias("n"))
-    texts = sketches.select(F.col("row_id").alias("node"), F.col("document.text").alias("text"))
-    waiting = rooted.join(hubs, ["band", "value"]).withColumn("blocks", F.ceil(F.col("n") / BLOCK)).join(texts, "node")
+    waiting = rooted.join(hubs, ["band", "value"]).withColumn("blocks", F.ceil(F.col("n") / BLOCK))
+    waiting = waiting.join(texts.withColumnRenamed("row_id", "node"), "node")
     own = F.pmod(F.xxhash64("node"), "blocks")
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     keys, columns = ["band", "value", "i", "j"], ["node", "root", "text"]
@@ -190,7 +190,7 @@ def _links_between_components(rooted: DataFrame, sketches: DataFrame) -> DataFra
         others.select(*keys, *columns, F.lit(False).alias("apart"))
     )
     # Blocks are few bytes but long work, so they are not left to be merged into few tasks.
-    tasks = int(sketches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return sides.repartition(tasks, *keys).groupBy(keys).applyInArrow(_links_of_block, "a long, b long").distinct()
 
 
@@ -235,29 +235,29 @@ def group(rows: DataFrame, scratch: Scratch) -> DataFrame:
     have no shingles and are groups of their own. Null ids count as no id: a
     group without any has a null component_id.
     """
-    sketches = scratch.keep(
-        rows.select("document", _sketch("document.text").alias("sketch"))
-        .select("document", "sketch.*")
-        .withColumn("row_id", F.monotonically_increasing_id()),
-        "sketches",
-    )
+    # Documents are stored apart from their sketches, which go as soon as the groups are known.
+    documents = scratch.keep(rows.select("document", F.monotonically_increasing_id().alias("row_id")), "documents")
+    texts = documents.select("row_id", F.col("document.text").alias("text"))
+    sketched = documents.select("row_id", F.col("document.doc_id").alias("doc_id"), _sketch("document.text").alias("sketch"))
+    sketches = scratch.keep(sketched.select("row_id", "doc_id", "sketch.*"), "sketches")
     firsts = scratch.keep(
         sketches.where("set_key is not null").groupBy("set_key").agg(F.min("row_id").alias("node")), "firsts"
     )
-    links = scratch.keep(_links(sketches, firsts, scratch), "links")
-    for name in ("crowded", "ranked", "links-rest", *(f"{kind}-{turn}" for kind in ("pairs", "links") for turn in range(STAR_ROUNDS))):
+    links = scratch.keep(_links(sketches, texts, firsts, scratch), "links")
+    for name in ("ranked", "links-rest", *(f"{kind}-{turn}" for kind in ("pairs", "links") for turn in range(STAR_ROUNDS))):
         scratch.drop(name)
-    placed = sketches.select("row_id", "set_key", F.col("document.doc_id").alias("doc_id")).join(firsts, "set_key", "left")
+    placed = sketches.select("row_id", "doc_id", "n_shingles", "set_key").join(firsts, "set_key", "left")
     placed = placed.withColumn("node", F.coalesce("node", "row_id"))
     placed = placed.join(connected_components(links, scratch), "node", "left").withColumn("node", F.coalesce("root", "node"))
-    placed = scratch.keep(placed.select("row_id", "node", "doc_id"), "placed")
+    placed = scratch.keep(placed.select("row_id", "node", "doc_id", "n_shingles"), "placed")
+    scratch.drop("sketches")
     least = placed.groupBy("node").agg(
         F.min("doc_id").alias("component_id"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")).alias("_first")
     )
-    named = placed.join(least, "node").select("row_id", "component_id", (F.col("_first.row_id") == F.col("row_id")).alias("first"))
+    is_first = (F.col("_first.row_id") == F.col("row_id")).alias("first")
+    named = placed.join(least, "node").select("row_id", "n_shingles", "component_id", is_first)
     return (
-        sketches.select("row_id", "document", "n_shingles")
-        .join(named, "row_id")
+        documents.join(named, "row_id")
         .withColumn("kept", F.col("document.doc_id").eqNullSafe(F.col("component_id")))
         .drop("row_id")
     )

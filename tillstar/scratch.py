@@ -17,8 +17,9 @@ class Scratch:
     """A fresh folder under the shared checkpoint root for one run of one job.
 
     ``keep`` writes a table and reads it back, which cuts its lineage: a lost
-    executor costs at most the tasks it was running, not the steps before. ``drop`` and ``close``
-    delete only what this object wrote.
+    executor costs at most the tasks it was running, not the steps before. Tables
+    are compressed well, since those of a run add up to several times its input.
+    ``drop`` and ``close`` delete only what this object wrote.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
@@ -27,7 +28,7 @@ class Scratch:
 
     def keep(self, table: DataFrame, name: str) -> DataFrame:
         path = f"{self.folder}/{name}"
-        table.write.parquet(path)
+        table.write.option("compression", "zstd").parquet(path)
         return self.spark.read.schema(table.schema).parquet(path)
 
     def drop(self, name: str) -> None:
