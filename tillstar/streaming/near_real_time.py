@@ -6,7 +6,7 @@ load writes. A feed line is in exactly one of three places:
 * the fact, once its product has a master row. The row in force at that time
   decides for good; later prices don't change a loaded sale;
 * the waiting lines, while its product has none. They are stored once, by
-  product, and are only read again in the chunk in which that product arrives;
+  product, and are only looked through in chunks in which products arrive;
 * the quarantine, if it is matched but has no order number.
 
 What a chunk needs to know of earlier ones is stored with their version, so a
@@ -40,7 +40,8 @@ VERSIONS = "stream_master_versions"
 #: Fact lines of each order in each chunk, by ranges of order numbers.
 ORDER_LINES = "order_lines"
 ORDERS_PER_RANGE = 1_000_000
-#: Waiting lines are stored in so many folders by product.
+#: Waiting lines are sorted by so many groups of products. A folder for each group
+#: would hold a tiny file from every task of every chunk.
 BUCKETS = 256
 
 _ORDER_LINES = "order_id long, lines long, order_range long"
@@ -104,14 +105,12 @@ class NearRealTimeLoader:
             VERSIONS: versions.drop("first_loaded"),
             QUARANTINE: with_issues(matched).where(F.size("issues") > 0).select(*QUARANTINE_COLUMNS),
         }
-        bucket = F.coalesce(F.pmod(F.hash("product_id"), F.lit(BUCKETS)), F.lit(-1))
+        bucket = F.when(F.col("product_id").isNull(), -1).otherwise(F.pmod(F.hash("product_id"), F.lit(BUCKETS)))
+        others[WAITING] = waiting.withColumn("bucket", bucket).hint("rebalance", "bucket").sortWithinPartitions("bucket")
         write_concurrently(
             [lambda n=n, d=d: write_load_table(d, n, load.path(n)) for n, d in dimensions.items()]
             + [lambda n=n, d=d: d.write.parquet(load.path(n)) for n, d in others.items()]
-            + [
-                lambda: waiting.withColumn("bucket", bucket).write.partitionBy("bucket").parquet(load.path(WAITING)),
-                lambda: counts.write.partitionBy("order_range").parquet(load.path(ORDER_LINES)),
-            ]
+            + [lambda: counts.write.partitionBy("order_range").parquet(load.path(ORDER_LINES))]
         )
         write_load_table(number_lines(loaded, self._lines_before(counts, before)), "sales_fact", load.path("sales_fact"))
 
